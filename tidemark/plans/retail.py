@@ -297,3 +297,28 @@ def event_time_watermark(spark: SparkSession, tables_dir: str, delay_seconds: fl
     )
     flagged = watermark.lateness(rows, ARRIVAL_ORDER, "event_time", delay_seconds)
     return flagged.select("topic", "partition", "offset", "event_time", "watermark", "late")
+
+
+# Reference SQL (DuckDB, over views named after the tables) for the jobs whose
+# answer plain SQL can state without JSON decoding.
+TOPIC_SCAN_SQL = """
+SELECT DISTINCT key, value, topic, "partition", "offset", "timestamp", "timestampType"
+FROM detail_log
+WHERE topic IN ('retail.sales_order_detail', 'retail.sales_order_detail.resync')
+"""
+
+GROUP_OFFSET_RESUME_SQL = """
+WITH latest AS (
+  SELECT topic, "partition", committed_offset FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY topic, "partition" ORDER BY commit_time DESC, committed_offset DESC) AS rn
+    FROM group_offsets WHERE group_id = 'order-detail-join') WHERE rn = 1),
+records AS (SELECT * FROM order_log UNION ALL SELECT * FROM detail_log)
+SELECT DISTINCT r.key, r.value, r.topic, r."partition", r."offset", r."timestamp", r."timestampType"
+FROM records r JOIN latest l ON r.topic = l.topic AND r."partition" = l."partition"
+WHERE r.topic IN ('retail.sales_order', 'retail.sales_order_detail') AND r."offset" >= l.committed_offset
+"""
+
+JDBC_DIMENSION_SCAN_SQL = """
+SELECT CAST(id AS BIGINT) AS id, data_string, create_time, update_time FROM version_dim
+"""
