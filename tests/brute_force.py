@@ -115,6 +115,8 @@ def rule_decimal(v, mode):
         return None
     if isinstance(v, (int, Decimal)):
         d = Decimal(v)
+        if len(d.as_tuple().digits) > 38:
+            return None
     elif isinstance(v, str):
         if v != v.strip() or not re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", v):
             return None
@@ -124,10 +126,13 @@ def rule_decimal(v, mode):
         d = Decimal(v)
     else:
         return None
-    q = d.quantize(Decimal("1e-18"), rounding="ROUND_HALF_UP")
-    if abs(q) >= Decimal(10) ** 20:
-        return None
-    return q
+    import decimal
+
+    with decimal.localcontext() as ctx:
+        ctx.prec = 120
+        if abs(d) >= Decimal(10) ** 20:
+            return None
+        return d.quantize(Decimal("1e-18"), rounding=decimal.ROUND_HALF_UP)
 
 
 def text_of(v):
@@ -310,3 +315,142 @@ def join(d_rows, o_rows, how="inner", dkey=1, okey=0, pred=None):
 
 def multiset(rows):
     return Counter(tuple(r) for r in rows)
+
+
+def spec_row(data, mode):
+    """The detail rule-spec columns of one row image."""
+    g = lambda n: field(data, n)
+    if mode == "null":
+        return (
+            rule_long(g("id"), mode), rule_long(g("sales_order_id"), mode), rule_byte(g("status"), mode),
+            rule_int(g("quantity"), mode), rule_decimal(g("unit_price"), mode), strict_date(g("delivery_date")),
+            rule_string(g("remark"), mode), strict_ts(g("update_time")),
+        )
+    return (
+        rule_long(g("id"), mode), rule_long(g("sales_order_id"), mode), rule_byte(g("status"), mode),
+        rule_int(g("quantity"), mode), rule_decimal(g("unit_price"), mode), lenient_date_ms(g("delivery_date")),
+        rule_string(g("remark"), mode), lenient_ts_ms(g("update_time")),
+    )
+
+
+def typed_spec(rows, mode):
+    return [
+        (r["topic"], r["partition"], r["offset"]) + spec_row(data, mode)
+        for r, _, data in valid_images(rows, DETAIL_TOPICS)
+    ]
+
+
+def timestamp_columns(rows):
+    out = []
+    for r, _, data in valid_images(rows, DETAIL_TOPICS):
+        c = lenient_ts_ms(field(data, "create_time"))
+        u = lenient_ts_ms(field(data, "update_time"))
+        out.append((r["topic"], r["partition"], r["offset"], c, ms_text(c), u, ms_ts(u)))
+    return out
+
+
+def version_changes(rows):
+    """(ts, offset, id, deleted, data_string, create_time, update_time) per valid change with an id."""
+    out = []
+    for r, doc, data in valid_images(rows, VERSION_TOPICS):
+        i = rule_long(field(data, "id"), "null")
+        if i is None:
+            continue
+        kind = doc.get("type") if isinstance(doc, dict) else None
+        out.append((
+            r["timestamp"], r["offset"], i, kind == "delete",
+            rule_string(field(data, "data_string"), "null"),
+            strict_ts(field(data, "create_time")), strict_ts(field(data, "update_time")),
+        ))
+    return sorted(out, key=lambda c: (c[0], c[1]))
+
+
+def state_at(snapshot, changes, instant=None):
+    """snapshot: {id: (data_string, create_time, update_time)}; changes from version_changes."""
+    state = dict(snapshot)
+    for ts, _, i, deleted, s, c, u in changes:
+        if instant is not None and not ts < instant:
+            break
+        if deleted:
+            state.pop(i, None)
+        else:
+            state[i] = (s, c, u)
+    return state
+
+
+def lookups(detail_rows_with_ts, snapshot, changes, ttl_seconds):
+    """Details (5 columns + record timestamp) enriched as of their floored record time."""
+    out = []
+    cache = {}
+    for row in detail_rows_with_ts:
+        d, t = row[:5], row[5]
+        if ttl_seconds:
+            epoch = int(t.timestamp())
+            at = dt.datetime.fromtimestamp(epoch - epoch % ttl_seconds, tz=t.tzinfo)
+        else:
+            at = t
+        if at not in cache:
+            cache[at] = state_at(snapshot, changes, at)
+        state = cache[at]
+        if d[2] is not None and d[2] in state:
+            out.append(d + (d[2],) + state[d[2]])
+    return out
+
+
+def details_with_ts(rows):
+    out = []
+    for r, _, data in valid_images(rows, DETAIL_TOPICS):
+        out.append((
+            rule_long(field(data, "id"), "null"), rule_long(field(data, "sales_order_id"), "null"),
+            rule_long(field(data, "data_version"), "null"),
+            ts_text(strict_ts(field(data, "create_time"))), strict_ts(field(data, "update_time")),
+            r["timestamp"],
+        ))
+    return out
+
+
+def watermarks(rows, delay_seconds=1):
+    recs = []
+    for r, _, data in valid_images(rows, DETAIL_TOPICS):
+        recs.append((r["timestamp"], r["topic"], r["partition"], r["offset"], strict_ts(field(data, "update_time"))))
+    recs.sort(key=lambda x: x[:4])
+    high = None
+    out = []
+    for ts, topic, part, off, ev in recs:
+        wm = None if high is None else high - dt.timedelta(seconds=delay_seconds)
+        late = ev is not None and wm is not None and ev < wm
+        out.append((topic, part, off, ev, wm, late))
+        if ev is not None and (high is None or ev > high):
+            high = ev
+    return out
+
+
+def changelog(d_rows, o_rows, how, d_batch, o_batch):
+    """d_rows/o_rows: tuples whose batch is given by d_batch(row)/o_batch(row)."""
+    out = []
+    first_o, first_d = {}, {}
+    for o in o_rows:
+        if o[0] is not None:
+            first_o[o[0]] = min(first_o.get(o[0], o_batch(o)), o_batch(o))
+    for d in d_rows:
+        if d[1] is not None:
+            first_d[d[1]] = min(first_d.get(d[1], d_batch(d)), d_batch(d))
+    for d in d_rows:
+        for o in o_rows:
+            if d[1] is not None and d[1] == o[0]:
+                out.append((max(d_batch(d), o_batch(o)), 1) + d + o)
+    if how in ("left", "full"):
+        for d in d_rows:
+            b, f = d_batch(d), first_o.get(d[1]) if d[1] is not None else None
+            if f is None or f > b:
+                out.append((b, 1) + d + (None,) * 4)
+            if f is not None and f > b:
+                out.append((f, -1) + d + (None,) * 4)
+    if how in ("right", "full"):
+        for o in o_rows:
+            b, f = o_batch(o), first_d.get(o[0]) if o[0] is not None else None
+            if f is None or f > b:
+                out.append((b, 1) + (None,) * 5 + o)
+            if f is not None and f > b:
+                out.append((f, -1) + (None,) * 5 + o)
+    return out

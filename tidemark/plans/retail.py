@@ -91,17 +91,17 @@ def timestamp_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = entities.typed(
         log(spark, tables_dir, "detail_log"),
         entities.SALES_ORDER_DETAIL.topics,
-        {"create_time_ms": "timestamp", "update_time_ms": "timestamp"},
+        {"create_time": "timestamp", "update_time": "timestamp"},
         rules.SENTINEL_MODE,
     )
     return rows.select(
         "topic",
         "partition",
         "offset",
-        "create_time_ms",
-        times.ms_to_text(F.col("create_time_ms")).alias("create_time"),
-        "update_time_ms",
-        times.ms_to_timestamp(F.col("update_time_ms")).alias("update_time"),
+        F.col("create_time").alias("create_time_ms"),
+        times.ms_to_text(F.col("create_time")).alias("create_time"),
+        F.col("update_time").alias("update_time_ms"),
+        times.ms_to_timestamp(F.col("update_time")).alias("update_time"),
     )
 
 
@@ -292,9 +292,9 @@ def event_time_watermark(spark: SparkSession, tables_dir: str, delay_seconds: fl
     rows = entities.typed(
         log(spark, tables_dir, "detail_log"),
         entities.SALES_ORDER_DETAIL.topics,
-        {"event_time": "timestamp"},
+        {"update_time": "timestamp"},
         keep=["timestamp"],
-    )
+    ).withColumnRenamed("update_time", "event_time")
     flagged = watermark.lateness(rows, ARRIVAL_ORDER, "event_time", delay_seconds)
     return flagged.select("topic", "partition", "offset", "event_time", "watermark", "late")
 

@@ -36,6 +36,7 @@ def job_session(spark: SparkSession, state_partitions: int | None = None) -> Spa
     """
     session = spark.newSession()
     session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     session.conf.set("spark.sql.session.timeZone", spark.conf.get("spark.sql.session.timeZone"))
     if state_partitions:
         session.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
