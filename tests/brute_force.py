@@ -319,7 +319,9 @@ def multiset(rows):
 
 def spec_row(data, mode):
     """The detail rule-spec columns of one row image."""
-    g = lambda n: field(data, n)
+    def g(name):
+        return field(data, name)
+
     if mode == "null":
         return (
             rule_long(g("id"), mode), rule_long(g("sales_order_id"), mode), rule_byte(g("status"), mode),
