@@ -2,13 +2,15 @@
 
 A value is valid when it is not NULL and is UTF-8 text holding exactly one
 JSON document with no key repeated inside any object. Spark's JSON parser
-rejects repeated keys but stops reading after the first document, so trailing
-text is caught by parsing two wrapped forms: ``[t]`` and ``{"k":t}``. Any
-text after the document breaks one of the two, because a continuation that
-is valid inside an array (``, value``) is invalid inside an object
-(``, "name": value``) and the other way round, and a stray closing bracket
-can only match one of them. The document itself is read from the object
-form, so each record is parsed twice, all inside the JVM.
+rejects repeated keys but stops reading after the first document, so
+trailing text is caught by parsing the text wrapped as ``[t]``: it must
+parse to an array of exactly one element. That wrapper can only be closed
+early by a ``]`` inside ``t``; for the few texts that contain one, the text
+is also parsed as ``{"k":t}``. Text after a document breaks one of the two
+forms, because a continuation that is valid inside an array (``, value``)
+is invalid inside an object (``, "name": value``) and the other way round,
+and a stray closing bracket can only match one of them. Typical records are
+thus parsed once, all inside the JVM.
 """
 
 from __future__ import annotations
@@ -22,42 +24,60 @@ NULL_VALUE = "null_value"
 INVALID_JSON = "invalid_json"
 
 
-def _wrapped(text: Column) -> tuple[Column, Column]:
-    as_member = F.try_parse_json(F.concat(F.lit('{"k":'), text, F.lit("}")))
-    as_element = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    return as_member, as_element
+def _as_element(text: Column) -> Column:
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
 
 
-def json_document(raw: Column) -> Column:
-    """VARIANT of a binary or string column holding one strict JSON document, else NULL.
+def _as_member(text: Column) -> Column:
+    return F.try_parse_json(F.concat(F.lit('{"k":'), text, F.lit("}")))
 
-    A JSON ``null`` document gives a variant null, not SQL NULL.
-    """
-    text = raw.cast("string")
-    as_member, as_element = _wrapped(text)
+
+def _document(text: Column, as_element: Column) -> Column:
     valid = (
         text.isNotNull()
         & F.is_valid_utf8(text)
         & as_element.isNotNull()
         & F.try_variant_get(as_element, "$[1]", "variant").isNull()
-        & as_member.isNotNull()
-    )
-    return F.when(valid, F.try_variant_get(as_member, "$.k", "variant"))
-
-
-def with_parsed(records: DataFrame) -> DataFrame:
-    """Add ``parsed_key`` and ``parsed_value`` (VARIANT, NULL when invalid) and ``reason``."""
-    parsed_value = json_document(F.col("value"))
-    return (
-        records.withColumn("parsed_value", parsed_value)
-        .withColumn("parsed_key", json_document(F.col("key")))
-        .withColumn(
-            "reason",
-            F.when(F.col("value").isNull(), F.lit(NULL_VALUE)).when(
-                F.col("parsed_value").isNull(), F.lit(INVALID_JSON)
-            ),
-        )
+        & F.try_variant_get(as_element, "$[0]", "variant").isNotNull()
+        & ((F.instr(text, "]") == 0) | _as_member(text).isNotNull())
     )
+    return F.when(valid, F.try_variant_get(as_element, "$[0]", "variant"))
+
+
+def json_document(raw: Column) -> Column:
+    """VARIANT of a binary or string column holding one strict JSON document, else NULL.
+
+    A JSON ``null`` document gives a variant null, not SQL NULL.
+    """
+    text = raw.cast("string")
+    return _document(text, _as_element(text))
+
+
+def with_document(df: DataFrame, raw: str, out: str) -> DataFrame:
+    """Add column ``out``: the strict JSON document of column ``raw`` (see :func:`json_document`).
+
+    The wrapped parse is staged as its own column so that it runs once per row.
+    """
+    text = F.col(raw).cast("string")
+    staged = df.withColumn(f"_{out}_e", _as_element(text))
+    return staged.withColumn(out, _document(text, F.col(f"_{out}_e"))).drop(f"_{out}_e")
+
+
+def parse_values(records: DataFrame, keep_raw: bool = False) -> DataFrame:
+    """Replace ``value`` by its parsed VARIANT (NULL when invalid) and add ``_reason``.
+
+    ``_reason`` is NULL for a valid record. Filter on it with :func:`keep_valid`
+    only after the records are deduplicated: placed there, the filter cannot be
+    pushed below the parse, so each value is parsed once per record rather
+    than once for the filter and again for the projection. ``keep_raw`` keeps
+    the raw bytes as ``raw_value``.
+    """
+    others = [c for c in records.columns if c != "value"]
+    raw = [F.col("value").alias("raw_value")] if keep_raw else []
+    staged = records.select(*others, *raw, F.col("value").alias("_raw"), F.col("value").isNull().alias("_tombstone"))
+    parsed = with_document(staged, "_raw", "value").drop("_raw")
+    reason = F.when(F.col("_tombstone"), F.lit(NULL_VALUE)).when(F.col("value").isNull(), F.lit(INVALID_JSON))
+    return parsed.withColumn("_reason", reason).drop("_tombstone")
 
 
 def _guard(reason: Column, fail_on_invalid: bool) -> Column:
@@ -76,20 +96,9 @@ def _guard(reason: Column, fail_on_invalid: bool) -> Column:
     return F.when(reason.isNull(), F.lit(True)).otherwise(F.raise_error(message))
 
 
-def valid_values(records: DataFrame, fail_on_invalid: bool = False) -> DataFrame:
-    """Records with a valid value, with ``value`` replaced by its parsed VARIANT.
-
-    Invalid records are dropped, or raise an error when ``fail_on_invalid``.
-    Only the value is parsed; use :func:`decode_envelope` for the key too.
-    """
-    doc = json_document(F.col("value"))
-    reason = F.when(F.col("value").isNull(), F.lit(NULL_VALUE)).when(doc.isNull(), F.lit(INVALID_JSON))
-    columns = [c for c in records.columns if c != "value"]
-    return (
-        records.select(*columns, doc.alias("value"), reason.alias("_reason"))
-        .filter(_guard(F.col("_reason"), fail_on_invalid))
-        .drop("_reason")
-    )
+def keep_valid(parsed: DataFrame, fail_on_invalid: bool = False) -> DataFrame:
+    """Drop the invalid records of a :func:`parse_values` result, or fail on the first one."""
+    return parsed.filter(_guard(F.col("_reason"), fail_on_invalid)).drop("_reason")
 
 
 def decode_envelope(records: DataFrame, fail_on_invalid: bool = False) -> DataFrame:
@@ -97,20 +106,10 @@ def decode_envelope(records: DataFrame, fail_on_invalid: bool = False) -> DataFr
 
     ``key`` and ``value`` are VARIANT; ``key`` is NULL when missing or invalid.
     """
-    parsed = with_parsed(records)
-    keep = _guard(F.col("reason"), fail_on_invalid)
-    return (
-        parsed.filter(keep)
-        .select(
-            "topic",
-            "partition",
-            "offset",
-            "timestamp",
-            F.col("parsed_key").alias("key"),
-            F.col("parsed_value").alias("value"),
-        )
-        .dropDuplicates(COORDINATES)
-    )
+    parsed = parse_values(records.select("topic", "partition", "offset", "timestamp", "key", "value"))
+    with_key = with_document(parsed, "key", "key")
+    deduped = with_key.dropDuplicates(COORDINATES)
+    return keep_valid(deduped, fail_on_invalid).select("topic", "partition", "offset", "timestamp", "key", "value")
 
 
 def quarantine(records: DataFrame) -> DataFrame:
@@ -119,10 +118,8 @@ def quarantine(records: DataFrame) -> DataFrame:
     ``reason`` is ``null_value`` for a tombstone and ``invalid_json`` otherwise.
     Together with :func:`decode_envelope` this splits the distinct records exactly.
     """
-    doc = json_document(F.col("value"))
-    reason = F.when(F.col("value").isNull(), F.lit(NULL_VALUE)).when(doc.isNull(), F.lit(INVALID_JSON))
-    return (
-        records.select("topic", "partition", "offset", "timestamp", "value", reason.alias("reason"))
-        .filter(F.col("reason").isNotNull())
-        .dropDuplicates(COORDINATES)
+    parsed = parse_values(records.select("topic", "partition", "offset", "timestamp", "value"), keep_raw=True)
+    flagged = parsed.select("topic", "partition", "offset", "timestamp", "raw_value", "_reason").dropDuplicates(COORDINATES)
+    return flagged.filter(F.col("_reason").isNotNull()).select(
+        "topic", "partition", "offset", "timestamp", F.col("raw_value").alias("value"), F.col("_reason").alias("reason")
     )

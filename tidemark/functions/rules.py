@@ -16,7 +16,7 @@ Python.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions import times
@@ -36,30 +36,51 @@ _NUMBER_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 _EDGE_SPACE = r"^\s+|\s+$"
 
 
-def member(data: Column, name: str) -> Column:
-    """The VARIANT member ``name`` of an object; SQL NULL when absent or ``data`` is no object."""
+def member(data: Column, name: str, prefix: str = "$") -> Column:
+    """The VARIANT member ``name`` of an object; SQL NULL when absent or ``data`` is no object.
+
+    ``prefix`` is the path of the object within ``data``, such as ``$.data``.
+    """
     if not name.replace("_", "").isalnum():
         raise ValueError(f"unsupported field name {name!r}")
-    return F.try_variant_get(data, f"$.{name}", "variant")
+    return F.try_variant_get(data, f"{prefix}.{name}", "variant")
 
 
 class Field:
-    """Views of one row-image field used by the rules."""
+    """Views of one row-image field used by the rules.
+
+    Built from ``data`` directly, every view re-reads the member; a
+    :func:`typed_frame` builds it from columns computed once per row instead.
+    """
 
-    def __init__(self, data: Column, name: str):
-        self.v = member(data, name)
-        self.kind = F.schema_of_variant(self.v)
+    def __init__(self, v: Column, kind: Column | None = None, raw_text: Column | None = None, parts: Column | None = None):
+        self.v = v
+        self.kind = F.schema_of_variant(v) if kind is None else kind
+        self.raw_text = F.try_variant_get(v, "$", "string") if raw_text is None else raw_text
+        self.parts = parts
         self.absent = self.v.isNull()
         self.is_null = F.is_variant_null(self.v)
         self.is_text = self.kind == F.lit("STRING")
         self.is_number = self.kind.startswith("DECIMAL") | self.kind.isin("BIGINT", "DOUBLE")
         self.is_container = self.kind.startswith("OBJECT") | self.kind.startswith("ARRAY")
-        self.raw_text = F.try_variant_get(self.v, "$", "string")
+
+    @classmethod
+    def of(cls, data: Column, name: str) -> "Field":
+        return cls(member(data, name))
 
     def scalar_text(self) -> Column:
         """A scalar's text (numbers with their digits), empty text for objects and arrays."""
         return F.when(self.is_container, F.lit("")).otherwise(self.raw_text)
 
+    def time_text(self) -> Column:
+        """The text a time rule reads: NULL for JSON null or a missing field."""
+        return F.when(~self.is_null, self.scalar_text())
+
+
+def _field(data, name: str | None) -> Field:
+    """A :class:`Field` as given, or the member ``name`` of a row-image column."""
+    return data if isinstance(data, Field) else Field.of(data, name)
+
 
 def _text_to_long(text: Column) -> Column:
     trimmed = F.regexp_replace(text, _EDGE_SPACE, "")
@@ -87,16 +108,16 @@ def _wrap(value: Column, bits: int) -> Column:
     return F.pmod(F.pmod(value, size) + half, size) - half
 
 
-def long_rule(data: Column, name: str, mode: str = NULL_MODE) -> Column:
-    f = Field(data, name)
+def long_rule(data, name: str | None = None, mode: str = NULL_MODE) -> Column:
+    f = _field(data, name)
     value = _long_value(f)
     if mode == NULL_MODE:
         return value
     return F.coalesce(value, F.lit(MISSING_LONG).cast("bigint"))
 
 
-def integer_rule(data: Column, name: str, mode: str = NULL_MODE) -> Column:
-    f = Field(data, name)
+def integer_rule(data, name: str | None = None, mode: str = NULL_MODE) -> Column:
+    f = _field(data, name)
     value = _long_value(f)
     if mode == NULL_MODE:
         return value.try_cast("int")
@@ -106,21 +127,21 @@ def integer_rule(data: Column, name: str, mode: str = NULL_MODE) -> Column:
     )
 
 
-def byte_rule(data: Column, name: str, mode: str = NULL_MODE) -> Column:
-    f = Field(data, name)
+def byte_rule(data, name: str | None = None, mode: str = NULL_MODE) -> Column:
+    f = _field(data, name)
     value = _long_value(f)
     if mode == NULL_MODE:
         return value.try_cast("tinyint")
     return F.coalesce(_wrap(value, 8).cast("tinyint"), F.lit(MISSING_BYTE).cast("tinyint"))
 
 
-def decimal_rule(data: Column, name: str, mode: str = NULL_MODE, type_name: str = DEFAULT_DECIMAL) -> Column:
+def decimal_rule(data, name: str | None = None, mode: str = NULL_MODE, type_name: str = DEFAULT_DECIMAL) -> Column:
     """Exact decimal of a number or numeric text; NULL for padded or non-numeric text.
 
     Text with more than 38 digits is rejected rather than rounded. The rule is
     the same in both modes.
     """
-    f = Field(data, name)
+    f = _field(data, name)
     text = f.raw_text
     digits = F.length(F.regexp_replace(F.regexp_replace(text, r"[eE].*$", ""), r"[^0-9]", ""))
     text_ok = text.rlike(_NUMBER_TEXT) & (digits <= 38)
@@ -130,32 +151,34 @@ def decimal_rule(data: Column, name: str, mode: str = NULL_MODE, type_name: str
     )
 
 
-def string_rule(data: Column, name: str, mode: str = NULL_MODE) -> Column:
-    f = Field(data, name)
+def string_rule(data, name: str | None = None, mode: str = NULL_MODE) -> Column:
+    f = _field(data, name)
     if mode == NULL_MODE:
         return F.when(~f.is_null, f.scalar_text())
     return F.when(f.is_null, F.lit("null")).otherwise(f.scalar_text())
 
 
-def timestamp_rule(data: Column, name: str, mode: str = NULL_MODE) -> Column:
+def timestamp_rule(data, name: str | None = None, mode: str = NULL_MODE) -> Column:
     """NULL mode: TIMESTAMP of a strict text time. Sentinel mode: lenient epoch ms, or -1."""
-    f = Field(data, name)
-    text = F.when(~f.is_null, f.scalar_text())
+    f = _field(data, name)
     if mode == NULL_MODE:
-        return times.strict_timestamp(text)
-    return times.lenient_timestamp_ms(text)
+        return times.strict_timestamp(f.time_text())
+    if f.parts is not None:
+        return times.lenient_ms(f.parts)
+    return times.lenient_timestamp_ms(f.time_text())
 
 
-def date_rule(data: Column, name: str, mode: str = NULL_MODE) -> Column:
+def date_rule(data, name: str | None = None, mode: str = NULL_MODE) -> Column:
     """NULL mode: DATE of a strict ``yyyy-MM-dd`` prefix. Sentinel mode: midnight epoch ms, or -1."""
-    f = Field(data, name)
-    text = F.when(~f.is_null, f.scalar_text())
+    f = _field(data, name)
     if mode == NULL_MODE:
-        return times.strict_date(text)
-    return times.lenient_date_ms(text)
+        return times.strict_date(f.time_text())
+    if f.parts is not None:
+        return times.lenient_ms(f.parts)
+    return times.lenient_date_ms(f.time_text())
 
 
-def time_text_rule(data: Column, name: str, mode: str = NULL_MODE) -> Column:
+def time_text_rule(data, name: str | None = None, mode: str = NULL_MODE) -> Column:
     """A time field rendered as ``yyyy-MM-dd HH:mm:ss`` text.
 
     NULL mode gives NULL for an invalid time; sentinel mode renders the
@@ -167,7 +190,7 @@ def time_text_rule(data: Column, name: str, mode: str = NULL_MODE) -> Column:
     return times.ms_to_text(parsed)
 
 
-def time_instant_rule(data: Column, name: str, mode: str = NULL_MODE) -> Column:
+def time_instant_rule(data, name: str | None = None, mode: str = NULL_MODE) -> Column:
     """A time field as a TIMESTAMP; sentinel mode maps -1 to 1969-12-31 23:59:59.999."""
     parsed = timestamp_rule(data, name, mode)
     if mode == NULL_MODE:
@@ -190,7 +213,7 @@ _RULES = {
 }
 
 
-def rule(type_name: str, data: Column, name: str, mode: str = NULL_MODE) -> Column:
+def rule(type_name: str, data, name: str | None = None, mode: str = NULL_MODE) -> Column:
     """Apply the rule for ``type_name`` (``long``, ``decimal(p,s)``, ``time_text``, ...)."""
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
@@ -205,3 +228,50 @@ def rule(type_name: str, data: Column, name: str, mode: str = NULL_MODE) -> Colu
 def typed_columns(data: Column, spec: dict[str, str], mode: str = NULL_MODE) -> list[Column]:
     """One column per ``{name: type}`` entry of ``spec``, extracted from ``data``."""
     return [rule(type_name, data, name, mode).alias(name) for name, type_name in spec.items()]
+
+
+_LENIENT_TIME_TYPES = {"timestamp", "time_text", "time_instant"}
+
+
+def typed_frame(
+    df: DataFrame,
+    data: Column,
+    spec: dict[str, str],
+    mode: str = NULL_MODE,
+    keep: list[str] | tuple[str, ...] = (),
+    prefix: str = "$",
+) -> DataFrame:
+    """``keep`` columns plus one typed column per ``spec`` entry, read from ``data``.
+
+    Fields are read at ``prefix`` within ``data``: a path such as ``$.data``
+    reads the row image inside a change record without copying it first.
+
+    Each field's member, kind and text are computed once per row in a first
+    projection, and a lenient time's fields in a second, before the rules
+    read them; evaluating them inside every branch of the rules would repeat
+    the variant lookups many times per row.
+    """
+    keep = list(keep)
+    names = {name: f"_f{i}" for i, name in enumerate(spec)}
+    first = []
+    for name, tag in names.items():
+        v = member(data, name, prefix)
+        first += [v.alias(f"{tag}_v"), F.schema_of_variant(v).alias(f"{tag}_k"), F.try_variant_get(v, "$", "string").alias(f"{tag}_t")]
+    staged = df.select(*keep, *first)
+    second = []
+    for name, type_name in spec.items():
+        tag = names[name]
+        key = type_name.strip().lower()
+        if mode == SENTINEL_MODE and key in _LENIENT_TIME_TYPES | {"date"}:
+            f = Field(F.col(f"{tag}_v"), F.col(f"{tag}_k"), F.col(f"{tag}_t"))
+            parts = times.lenient_date_parts if key == "date" else times.lenient_time_parts
+            second.append(parts(f.time_text()).alias(f"{tag}_p"))
+    if second:
+        staged = staged.select("*", *second)
+    final = []
+    for name, type_name in spec.items():
+        tag = names[name]
+        parts = F.col(f"{tag}_p") if f"{tag}_p" in staged.columns else None
+        f = Field(F.col(f"{tag}_v"), F.col(f"{tag}_k"), F.col(f"{tag}_t"), parts)
+        final.append(rule(type_name, f, mode=mode).alias(name))
+    return staged.select(*keep, *final)

@@ -23,49 +23,67 @@ _LENIENT_TIME = r"^\s*(\d{1,9})-(\d{1,9})-(\d{1,9}) (\d{1,9}):(\d{1,9}):(\d{1,9}
 _LENIENT_DATE = r"^\s*(\d{1,9})-(\d{1,9})-(\d{1,9})"
 
 
-def _group(text: Column, pattern: str, index: int) -> Column:
-    return F.regexp_extract(text, pattern, index).try_cast("int")
+def _int_at(text: Column, start: int, length: int) -> Column:
+    return F.substring(text, start, length).try_cast("int")
 
 
 def strict_timestamp(text: Column) -> Column:
     """TIMESTAMP of a whole ``yyyy-MM-dd HH:mm:ss[.fff]`` text read as UTC; else NULL."""
-    g = [_group(text, _STRICT_TIME, i) for i in range(1, 7)]
-    return F.when(
-        text.rlike(_STRICT_TIME),
-        F.try_make_timestamp(g[0], g[1], g[2], g[3], g[4], g[5], F.lit("UTC")),
-    )
+    fields = [_int_at(text, a, b) for a, b in ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))]
+    return F.when(text.rlike(_STRICT_TIME), F.try_make_timestamp(*fields, F.lit("UTC")))
 
 
 def strict_date(text: Column) -> Column:
     """DATE of a text whose first ten characters are a valid ``yyyy-MM-dd``; else NULL."""
     head = F.substring(text, 1, 10)
-    return F.when(head.rlike(_STRICT_DATE), F.try_to_date(head, "yyyy-MM-dd"))
+    return F.when(
+        head.rlike(_STRICT_DATE),
+        F.try_make_timestamp(_int_at(head, 1, 4), _int_at(head, 6, 2), _int_at(head, 9, 2), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC")),
+    ).cast("date")
+
+
+def lenient_time_parts(text: Column) -> Column:
+    """The numbers of a lenient ``yyyy-MM-dd HH:mm:ss`` prefix as an array, or NULL."""
+    prefix = F.regexp_extract(text, _LENIENT_TIME, 0)
+    return F.when(prefix != F.lit(""), F.split(F.trim(prefix), "[-: ]"))
+
+
+def lenient_date_parts(text: Column) -> Column:
+    """The numbers of a lenient ``yyyy-MM-dd`` prefix as an array, or NULL."""
+    prefix = F.regexp_extract(text, _LENIENT_DATE, 0)
+    return F.when(prefix != F.lit(""), F.split(F.trim(prefix), "-"))
+
+
+def lenient_ms(parts: Column) -> Column:
+    """Epoch milliseconds of lenient date or date-time parts, rolling fields over; or -1.
+
+    ``parts`` holds year, month, day and optionally hour, minute, second.
+    Out-of-range fields carry into the next unit, as in a lenient calendar:
+    month 13 is January of the next year and hour 25 is 1 o'clock the next day.
+    """
+    n = [F.element_at(parts, i).try_cast("int") for i in range(1, 4)]
+    rolled = F.try_make_timestamp(n[0], F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
+    rolled = F.timestamp_add("DAY", n[2] - 1, F.timestamp_add("MONTH", n[1] - 1, rolled))
+    seconds = F.when(
+        F.size(parts) >= 6,
+        F.element_at(parts, 4).try_cast("bigint") * 3600
+        + F.element_at(parts, 5).try_cast("bigint") * 60
+        + F.element_at(parts, 6).try_cast("bigint"),
+    ).otherwise(F.lit(0).cast("bigint"))
+    ms = F.unix_millis(rolled) + seconds * 1000
+    # Bounds keep absurd field values from overflowing the date arithmetic.
+    usable = (n[0] > 0) & (n[1] <= 1_200_000) & (n[2] <= 36_500_000)
+    return F.coalesce(F.when(usable, ms), F.lit(UNUSABLE_MS).cast("bigint"))
 
 
 def lenient_timestamp_ms(text: Column) -> Column:
     """Epoch milliseconds of a lenient ``yyyy-MM-dd HH:mm:ss`` prefix, or -1."""
-    g = [_group(text, _LENIENT_TIME, i) for i in range(1, 7)]
-    base = F.try_make_timestamp(g[0], F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
-    rolled = base
-    for unit, amount in (
-        ("MONTH", g[1] - 1),
-        ("DAY", g[2] - 1),
-        ("HOUR", g[3]),
-        ("MINUTE", g[4]),
-        ("SECOND", g[5]),
-    ):
-        rolled = F.timestamp_add(unit, amount, rolled)
-    valid = text.rlike(_LENIENT_TIME) & (g[0] > 0)
-    return F.coalesce(F.when(valid, F.unix_millis(rolled)), F.lit(UNUSABLE_MS).cast("bigint"))
+    return lenient_ms(lenient_time_parts(text))
 
 
 def lenient_date_ms(text: Column) -> Column:
     """Epoch milliseconds of UTC midnight of a lenient ``yyyy-MM-dd`` prefix, or -1."""
-    g = [_group(text, _LENIENT_DATE, i) for i in range(1, 4)]
-    base = F.try_make_timestamp(g[0], F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
-    rolled = F.timestamp_add("DAY", g[2] - 1, F.timestamp_add("MONTH", g[1] - 1, base))
-    valid = text.rlike(_LENIENT_DATE) & (g[0] > 0)
-    return F.coalesce(F.when(valid, F.unix_millis(rolled)), F.lit(UNUSABLE_MS).cast("bigint"))
+    return lenient_ms(lenient_date_parts(text))
 
 
 def ms_to_text(ms: Column) -> Column:

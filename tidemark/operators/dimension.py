@@ -41,22 +41,17 @@ def changes(records: DataFrame, topics: Sequence[str] | str = entities.DATA_VERS
 
     Changes without an id are left out; repeated copies of a record count once.
     """
-    valid = envelope.valid_values(topic_source.subscribed(records, topics))
+    listed = topic_source.subscribed(records, topics).select("topic", "partition", "offset", "timestamp", "value")
+    valid = envelope.parse_values(listed)
     value = F.col("value")
-    data = F.try_variant_get(value, "$.data", "variant")
     kind = F.try_variant_get(value, "$.type", "string")
-    rows = valid.select(
-        "topic",
-        "partition",
-        "offset",
-        F.col("timestamp").alias("ts"),
-        rules.long_rule(data, "id").alias("id"),
-        F.coalesce(kind == F.lit("delete"), F.lit(False)).alias("deleted"),
-        rules.string_rule(data, "data_string").alias("data_string"),
-        rules.timestamp_rule(data, "create_time").alias("create_time"),
-        rules.timestamp_rule(data, "update_time").alias("update_time"),
-    )
-    return topic_source.distinct_records(rows).filter(F.col("id").isNotNull()).drop("topic", "partition")
+    spec = {"id": "long", "data_string": "string", "create_time": "timestamp", "update_time": "timestamp"}
+    flagged = valid.withColumn("deleted", F.coalesce(kind == F.lit("delete"), F.lit(False)))
+    rows = rules.typed_frame(
+        flagged, value, spec, keep=["topic", "partition", "offset", "timestamp", "deleted", "_reason"], prefix="$.data"
+    ).withColumnRenamed("timestamp", "ts")
+    valid_rows = envelope.keep_valid(topic_source.distinct_records(rows))
+    return valid_rows.filter(F.col("id").isNotNull()).drop("topic", "partition")
 
 
 def _events(snapshot: DataFrame, change_rows: DataFrame) -> DataFrame:

@@ -97,10 +97,11 @@ def row_images(records: DataFrame, topics: Iterable[str] | str, fail_on_invalid:
     ``data`` is NULL when the member is missing, JSON null, or the value is
     not an object; otherwise it is the member as it is.
     """
-    valid = envelope.valid_values(topic_source.subscribed(records, topics), fail_on_invalid)
+    parsed = envelope.parse_values(topic_source.subscribed(records, topics).select(*COORDS, "value"))
     data = F.try_variant_get(F.col("value"), "$.data", "variant")
     data = F.when(~F.is_variant_null(data), data)
-    return topic_source.distinct_records(valid.select(*COORDS, data.alias("data")))
+    images = parsed.select(*COORDS, data.alias("data"), "_reason")
+    return envelope.keep_valid(topic_source.distinct_records(images), fail_on_invalid)
 
 
 def typed(
@@ -117,10 +118,10 @@ def typed(
     ``timestamp``) come first.
     """
     keep = [c for c in keep if c not in COORDS]
-    valid = envelope.valid_values(topic_source.subscribed(records, topics), fail_on_invalid)
-    data = F.try_variant_get(F.col("value"), "$.data", "variant")
-    extracted = valid.select(*COORDS, *keep, *rules.typed_columns(data, spec, mode))
-    return topic_source.distinct_records(extracted)
+    listed = topic_source.subscribed(records, topics).select(*COORDS, *keep, "value")
+    parsed = envelope.parse_values(listed)
+    extracted = rules.typed_frame(parsed, F.col("value"), spec, mode, keep=[*COORDS, *keep, "_reason"], prefix="$.data")
+    return envelope.keep_valid(topic_source.distinct_records(extracted), fail_on_invalid)
 
 
 def build(

@@ -6,11 +6,13 @@ when its event time is below that watermark. NULL event times are never
 late and never raise the watermark.
 
 A running maximum over a global order is computed in two distributed steps
-instead of one single-partition window: the records are range-partitioned on
-the arrival order (Spark samples the keys, so a burst of records within one
-second still spreads over many tasks), each partition computes its own
-running maximum, and the maxima of the earlier partitions (one row per
-partition, a bounded table) are broadcast back and combined.
+instead of one single-partition window. The arrival times are cut into
+ranges at approximate quantiles, so that the ranges hold similar numbers of
+records; each range computes its own running maximum, and the maxima of the
+earlier ranges (one row per range, a table bounded by the range count) are
+broadcast back and combined. A record's range is a pure function of its
+arrival time, so re-running a task or a branch of the plan gives the same
+answer.
 """
 
 from __future__ import annotations
@@ -21,32 +23,44 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _range_of(micros, bounds: list[int]):
+    """Index of the range holding ``micros``: the number of bounds at or below it."""
+    if not bounds:
+        return F.lit(0)
+    return F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b <= micros))
+
+
 def lateness(
     records: DataFrame,
     order: Sequence[str],
     event_time: str = "event_time",
     delay_seconds: float = 1.0,
-    partitions: int | None = None,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Add ``watermark`` (TIMESTAMP) and ``late`` (BOOLEAN) columns.
 
-    ``order`` names the columns of the arrival order, for example
-    ``["timestamp", "topic", "partition", "offset"]``. Batch input only.
+    ``order`` names the columns of the arrival order; its first column must
+    be a timestamp, for example ``["timestamp", "topic", "partition",
+    "offset"]``. Batch input only.
     """
     spark = records.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = records.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
-    before = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    arrival = F.unix_micros(F.col(order[0]))
+    probs = [i / n for i in range(1, n)]
+    quantiles = records.select(arrival.alias("_t")).approxQuantile("_t", probs, 0.001) if probs else []
+    bounds = sorted({int(q) for q in quantiles})
+    ranged = records.withColumn("_range", _range_of(arrival, bounds))
+    before = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_local_max", F.max(event_time).over(before))
-    per_part = ranged.groupBy("_part").agg(F.max(event_time).alias("_part_max"))
-    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = per_part.select("_part", F.max("_part_max").over(earlier).alias("_prefix_max"))
-    combined = local.join(F.broadcast(prefix), "_part", "left")
+    per_range = ranged.groupBy("_range").agg(F.max(event_time).alias("_range_max"))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = per_range.select("_range", F.max("_range_max").over(earlier).alias("_prefix_max"))
+    combined = local.join(F.broadcast(prefix), "_range", "left")
     high = F.greatest(F.col("_local_max"), F.col("_prefix_max"))
     micros = int(round(delay_seconds * 1_000_000))
     watermark = F.timestamp_add("MICROSECOND", F.lit(-micros), high)
     return (
         combined.withColumn("watermark", watermark)
         .withColumn("late", F.coalesce(F.col(event_time) < F.col("watermark"), F.lit(False)))
-        .drop("_part", "_local_max", "_prefix_max")
+        .drop("_range", "_local_max", "_prefix_max")
     )
