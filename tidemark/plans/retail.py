@@ -17,6 +17,7 @@ from tidemark.functions import envelope, rules, times
 from tidemark.operators import changelog as changes_op
 from tidemark.operators import dimension, entities, joins, watermark
 from tidemark.sources import offsets, topics
+from tidemark.session import materialize
 from tidemark.sources.dimension import read_declared
 
 DETAIL_TOPICS = " retail.sales_order_detail , retail.sales_order_detail.resync"
@@ -133,7 +134,11 @@ def data_version_sentinel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _order_join(spark: SparkSession, tables_dir: str, how: str, mode: str = rules.NULL_MODE) -> DataFrame:
-    return joins.equi_join(details(spark, tables_dir, mode), orders(spark, tables_dir, mode), *JOIN_KEY, how=how)
+    d, o = details(spark, tables_dir, mode), orders(spark, tables_dir, mode)
+    if how != joins.INNER:
+        # The outer parts read each side more than once; decode each once.
+        d, o = materialize(d), materialize(o)
+    return joins.equi_join(d, o, *JOIN_KEY, how=how)
 
 
 def inner_join(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -233,7 +238,7 @@ def group_offset_resume(
 def _hourly_changelog(spark: SparkSession, tables_dir: str, how: str) -> DataFrame:
     d = details(spark, tables_dir, keep=["timestamp"]).withColumn("_arrival", times.hour_of(F.col("timestamp"))).drop("timestamp")
     o = orders(spark, tables_dir, keep=["timestamp"]).withColumn("_arrival", times.hour_of(F.col("timestamp"))).drop("timestamp")
-    return changes_op.changelog(d, o, *JOIN_KEY, "_arrival", "_arrival", how)
+    return changes_op.changelog(materialize(d), materialize(o), *JOIN_KEY, "_arrival", "_arrival", how)
 
 
 def full_join_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -262,7 +267,7 @@ def live_dimension_state(spark: SparkSession, tables_dir: str, instant=None) ->
 
 
 def _lookup(spark: SparkSession, tables_dir: str, ttl_micros: int) -> DataFrame:
-    facts = details(spark, tables_dir, keep=["timestamp"]).withColumnRenamed("timestamp", "_processed_at")
+    facts = materialize(details(spark, tables_dir, keep=["timestamp"]).withColumnRenamed("timestamp", "_processed_at"))
     looked = dimension.as_of_lookup(
         facts,
         "data_version",
@@ -295,7 +300,7 @@ def event_time_watermark(spark: SparkSession, tables_dir: str, delay_seconds: fl
         {"update_time": "timestamp"},
         keep=["timestamp"],
     ).withColumnRenamed("update_time", "event_time")
-    flagged = watermark.lateness(rows, ARRIVAL_ORDER, "event_time", delay_seconds)
+    flagged = watermark.lateness(materialize(rows), ARRIVAL_ORDER, "event_time", delay_seconds)
     return flagged.select("topic", "partition", "offset", "event_time", "watermark", "late")
 
 

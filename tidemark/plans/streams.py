@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import changelog, dimension, entities, joins
 from tidemark.plans import retail
-from tidemark.session import run_dir
+from tidemark.session import materialize, run_dir
 from tidemark.sources import replay
 from tidemark.sources import topics as topic_source
 from tidemark.sources.dimension import save_snapshot
@@ -248,7 +248,8 @@ def order_detail_batch_join_job(
 ) -> DataFrame:
     """The detail-order join run once as a batch job; a rerun replaces the output folder."""
     folder = output or run_dir(spark, "order-detail-batch-join") + "/out"
-    joins.equi_join(retail.details(spark, tables_dir), retail.orders(spark, tables_dir), *retail.JOIN_KEY, how=how).write.mode(
-        "overwrite"
-    ).parquet(folder)
+    d, o = retail.details(spark, tables_dir), retail.orders(spark, tables_dir)
+    if how != joins.INNER:
+        d, o = materialize(d), materialize(o)
+    joins.equi_join(d, o, *retail.JOIN_KEY, how=how).write.mode("overwrite").parquet(folder)
     return spark.read.parquet(folder)

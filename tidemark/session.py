@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the operators rely on or benefit from. AQE splits the hot join keys
 # of CDC tables (one order can own a large share of all detail rows) and
@@ -62,3 +62,15 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of the named job, under the shared folder."""
     return f"{shared_dir(spark)}/tidemark-runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and return it read back.
+
+    For a batch job that reads one derived table several times (an outer join
+    reads each side in its inner and anti-join parts): without it each read
+    would decode the raw records again, since the parts prune different
+    columns and Spark cannot share their scans. A reliable checkpoint, unlike
+    a cache, survives the loss of the executors that computed it.
+    """
+    return df.checkpoint(eager=True)
