@@ -167,3 +167,37 @@ def as_of_lookup(
         F.col("_probe_id").alias(names[0]),
         *[F.col(f"_dim_{c}").alias(n) for c, n in zip(VALUE_COLUMNS, names[1:])],
     )
+
+
+LATERAL_LOOKUP_SQL = """
+SELECT f.*, d.id AS {id_name}, d.data_string, d.create_time AS {create_name}, d.update_time AS {update_name}
+FROM {facts} f, LATERAL (SELECT * FROM {dimension} WHERE {dimension}.id = f.{fact_key}) d
+"""
+
+
+def lateral_lookup_sql(
+    spark,
+    facts: DataFrame,
+    dimension_rows: DataFrame,
+    fact_key: str = "data_version",
+    facts_view: str = "lookup_facts",
+    dimension_view: str = "lookup_dimension",
+) -> DataFrame:
+    """The correlated lateral lookup written in SQL over two views.
+
+    Catalyst decorrelates the lateral subquery into a join, so the lookup runs
+    as one set-based join (per micro-batch on a stream) rather than a probe per
+    row. Misses give no row. Columns follow ``SELECT *`` naming.
+    """
+    facts.createOrReplaceTempView(facts_view)
+    dimension_rows.createOrReplaceTempView(dimension_view)
+    names = joins.star_names(facts.columns, ["id", *VALUE_COLUMNS])
+    sql = LATERAL_LOOKUP_SQL.format(
+        id_name=names[0],
+        create_name=names[2],
+        update_name=names[3],
+        facts=facts_view,
+        dimension=dimension_view,
+        fact_key=fact_key,
+    )
+    return spark.sql(sql)
