@@ -218,3 +218,18 @@ def test_topic_to_table_quarantines_invalid_records(spark, scratch):
     assert sorted(r["id"] for r in table.collect()) == [10, 11, 12]
     quarantine = spark.read.parquet(f"{out}/quarantine").collect()
     assert sorted((r["offset"], r["reason"]) for r in quarantine) == [(50, "null_value"), (51, "invalid_json")]
+
+
+def test_sql_over_streaming_views(spark, scratch):
+    from tidemark.plans import retail
+
+    run = Replay(spark, scratch)
+    out, chk = f"{run.root}/out", f"{run.root}/chk"
+    for batch in range(3):
+        run.add("details", detail_records(batch, _offsets(batch)))
+        run.add("orders", order_records(batch, _offsets(batch)))
+        joined = retail.sql_over_views(run.session, run.details(), run.orders())
+        assert joined.isStreaming
+        jobs.run(sinks.append_to_folder(joined, out, chk))
+    rows = spark.read.parquet(out).collect()
+    assert _pairs(rows) == [(10, "A1"), (10, "A2"), (11, "A1"), (11, "A2"), (13, "A1"), (13, "A2")]
