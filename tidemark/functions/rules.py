@@ -231,6 +231,7 @@ def typed_columns(data: Column, spec: dict[str, str], mode: str = NULL_MODE) ->
 
 
 _LENIENT_TIME_TYPES = {"timestamp", "time_text", "time_instant"}
+_INTEGRAL_TYPES = {"long", "bigint", "integer", "int", "byte", "tinyint"}
 
 
 def typed_frame(
@@ -256,7 +257,12 @@ def typed_frame(
     first = []
     for name, tag in names.items():
         v = member(data, name, prefix)
-        first += [v.alias(f"{tag}_v"), F.schema_of_variant(v).alias(f"{tag}_k"), F.try_variant_get(v, "$", "string").alias(f"{tag}_t")]
+        kind = F.schema_of_variant(v)
+        text = F.try_variant_get(v, "$", "string")
+        if spec[name].strip().lower() in _INTEGRAL_TYPES:
+            # Integral rules read the text of JSON strings only.
+            text = F.when(kind == F.lit("STRING"), text)
+        first += [v.alias(f"{tag}_v"), kind.alias(f"{tag}_k"), text.alias(f"{tag}_t")]
     staged = df.select(*keep, *first)
     second = []
     for name, type_name in spec.items():

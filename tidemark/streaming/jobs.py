@@ -38,8 +38,15 @@ def job_session(spark: SparkSession, state_partitions: int | None = None) -> Spa
     session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     session.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     session.conf.set("spark.sql.session.timeZone", spark.conf.get("spark.sql.session.timeZone"))
-    if state_partitions:
-        session.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    if not state_partitions:
+        # More state partitions than twice the cores only adds per-batch tasks.
+        configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        try:
+            cores = spark.sparkContext.defaultParallelism
+        except Exception:
+            cores = configured
+        state_partitions = max(1, min(configured, 2 * cores))
+    session.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
     return session
 
 
