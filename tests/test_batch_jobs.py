@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests import brute_force as bf
 from tests.conftest import read_rows
 from tidemark.functions import times
+from tidemark.operators import changelog
 from tidemark.plans import retail
 
 SCALE = "odd"
@@ -120,42 +121,37 @@ def test_interval_join(spark, tables, detail_raw):
     assert as_set(retail.interval_join(spark, tables)) == bf.multiset(expected)
 
 
+def _hour(ts):
+    return ts.replace(minute=0, second=0, microsecond=0, tzinfo=None)
+
+
 @pytest.mark.parametrize("how", ["full", "left", "right"])
 def test_hourly_changelog(spark, tables, detail_raw, how):
-    def hourly(rows, topics, typed):
-        out = []
-        for r, _, data in bf.valid_images(rows, topics):
-            t = r["timestamp"]
-            out.append((typed(data), t.replace(minute=0, second=0, microsecond=0, tzinfo=None)))
-        return out
-
-    d_raw = hourly(detail_raw, bf.DETAIL_TOPICS, lambda data: bf.details([{"topic": "retail.sales_order_detail", "partition": 0, "offset": 0, "value": None}], "null") or None)
-    # Build the typed rows directly with the same rules as the entity oracle.
-    d_rows, o_rows = [], []
-    for r, _, data in bf.valid_images(detail_raw, bf.DETAIL_TOPICS):
-        row = (
-            bf.rule_long(bf.field(data, "id"), "null"), bf.rule_long(bf.field(data, "sales_order_id"), "null"),
-            bf.rule_long(bf.field(data, "data_version"), "null"),
-            bf.ts_text(bf.strict_ts(bf.field(data, "create_time"))), bf.strict_ts(bf.field(data, "update_time")),
-        )
-        d_rows.append((row, r["timestamp"].replace(minute=0, second=0, microsecond=0, tzinfo=None)))
-    for r, _, data in bf.valid_images(read_rows(spark, f"{tables}/order_log.parquet"), bf.ORDER_TOPICS):
-        row = (
-            bf.rule_long(bf.field(data, "id"), "null"), bf.rule_string(bf.field(data, "data_version"), "null"),
-            bf.ts_text(bf.strict_ts(bf.field(data, "create_time"))), bf.ts_text(bf.strict_ts(bf.field(data, "update_time"))),
-        )
-        o_rows.append((row, r["timestamp"].replace(minute=0, second=0, microsecond=0, tzinfo=None)))
-    del d_raw
-    # Wrap rows so that identical tuples stay distinct objects for the oracle.
+    order_raw = read_rows(spark, f"{tables}/order_log.parquet")
+    # Each typed row is paired with its arrival hour; rows are kept as
+    # separate objects so identical rows keep their own batch.
+    d_rows = [
+        ((bf.rule_long(bf.field(data, "id"), "null"), bf.rule_long(bf.field(data, "sales_order_id"), "null"),
+          bf.rule_long(bf.field(data, "data_version"), "null"),
+          bf.ts_text(bf.strict_ts(bf.field(data, "create_time"))), bf.strict_ts(bf.field(data, "update_time"))),
+         _hour(r["timestamp"]))
+        for r, _, data in bf.valid_images(detail_raw, bf.DETAIL_TOPICS)
+    ]
+    o_rows = [
+        ((bf.rule_long(bf.field(data, "id"), "null"), bf.rule_string(bf.field(data, "data_version"), "null"),
+          bf.ts_text(bf.strict_ts(bf.field(data, "create_time"))), bf.ts_text(bf.strict_ts(bf.field(data, "update_time")))),
+         _hour(r["timestamp"]))
+        for r, _, data in bf.valid_images(order_raw, bf.ORDER_TOPICS)
+    ]
     d_batch = {id(x): b for x, b in d_rows}
     o_batch = {id(x): b for x, b in o_rows}
-    expected = bf.changelog([x for x, _ in d_rows], [x for x, _ in o_rows], how, lambda x: d_batch[id(x)], lambda x: o_batch[id(x)])
-    got = as_set(getattr(retail, f"{how}_join_changelog")(spark, tables))
-    assert got == bf.multiset(expected)
+    expected = bf.changelog(
+        [x for x, _ in d_rows], [x for x, _ in o_rows], how, lambda x: d_batch[id(x)], lambda x: o_batch[id(x)]
+    )
+    changes = getattr(retail, f"{how}_join_changelog")(spark, tables)
+    assert as_set(changes) == bf.multiset(expected)
     # Folding the changelog gives the batch join.
-    from tidemark.operators import changelog
-
-    folded = as_set(changelog.fold(getattr(retail, f"{how}_join_changelog")(spark, tables)))
+    folded = as_set(changelog.fold(changes))
     assert folded == as_set(getattr(retail, f"{how}_join")(spark, tables))
 
 
