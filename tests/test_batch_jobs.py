@@ -158,3 +158,11 @@ def test_hourly_changelog(spark, tables, detail_raw, how):
 def test_hour_truncation_ignores_session_zone(spark):
     df = spark.createDataFrame([(dt.datetime(2026, 3, 1, 10, 45),)], "t timestamp")
     assert df.select(times.hour_of(F.col("t"))).first()[0] == dt.datetime(2026, 3, 1, 10, 0)
+
+
+def test_late_record_rate_sums_the_flags(spark, tables, detail_raw):
+    rates = retail.late_record_rate(spark, tables)
+    totals = rates.agg(F.sum("records"), F.sum("late_records")).first()
+    expected = bf.watermarks(detail_raw)
+    assert totals[0] == len(expected)
+    assert totals[1] == sum(1 for row in expected if row[5])

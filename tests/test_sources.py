@@ -106,3 +106,10 @@ def test_jdbc_split_read_returns_each_row_once(spark, tables):
     assert bf.multiset(tuple(r) for r in whole.collect()) == expected
     assert bf.multiset(tuple(r) for r in split.collect()) == expected
     assert split.dtypes == [("id", "bigint"), ("data_string", "string"), ("create_time", "timestamp"), ("update_time", "timestamp")]
+
+
+def test_quarantine_summary_counts_every_invalid_record(spark, tables):
+    summary = retail.quarantine_summary(spark, tables)
+    total = summary.agg(F.sum("records")).first()[0]
+    assert total == retail.envelope_quarantine(spark, tables).count()
+    assert set(summary.columns) == {"table", "topic", "partition", "reason", "hour", "records", "first_offset", "last_offset"}

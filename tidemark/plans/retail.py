@@ -327,3 +327,48 @@ WHERE r.topic IN ('retail.sales_order', 'retail.sales_order_detail') AND r."offs
 JDBC_DIMENSION_SCAN_SQL = """
 SELECT CAST(id AS BIGINT) AS id, data_string, create_time, update_time FROM version_dim
 """
+
+
+# Monitoring and SQL forms -------------------------------------------------------------
+
+
+def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invalid records per log table, topic, partition, reason and hour of arrival.
+
+    A monitoring view of broken producers: how many records each partition
+    had to set aside, and when.
+    """
+    parts = []
+    for name in ("detail_log", "order_log", "version_log"):
+        bad = envelope.quarantine(log(spark, tables_dir, name))
+        parts.append(bad.withColumn("table", F.lit(name)))
+    bad = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return bad.groupBy(
+        "table", "topic", "partition", "reason", times.hour_of(F.col("timestamp")).alias("hour")
+    ).agg(F.count(F.lit(1)).alias("records"), F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"))
+
+
+def lateral_lookup_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dimension lookup written as a correlated ``LATERAL`` subquery in SQL."""
+    return dimension.lateral_lookup_sql(spark, details(spark, tables_dir), version_snapshot(spark, tables_dir))
+
+
+def late_record_rate(spark: SparkSession, tables_dir: str, delay_seconds: float = 1.0) -> DataFrame:
+    """Per arrival hour and detail topic: records, late records and their share.
+
+    A record is late when it arrives behind the event-time watermark (the
+    greatest earlier event time minus the delay); this is how far an
+    event-time-bounded join would fall short of the unbounded one.
+    """
+    rows = entities.typed(
+        log(spark, tables_dir, "detail_log"),
+        entities.SALES_ORDER_DETAIL.topics,
+        {"update_time": "timestamp"},
+        keep=["timestamp"],
+    ).withColumnRenamed("update_time", "event_time")
+    flagged = watermark.lateness(materialize(rows), ARRIVAL_ORDER, "event_time", delay_seconds)
+    return (
+        flagged.groupBy(times.hour_of(F.col("timestamp")).alias("hour"), "topic")
+        .agg(F.count(F.lit(1)).alias("records"), F.sum(F.col("late").cast("int")).alias("late_records"))
+        .withColumn("late_share", F.col("late_records") / F.col("records"))
+    )
