@@ -179,15 +179,21 @@ def strict_date(v):
 
 
 def _rolled_ms(y, mo, d, h=0, mi=0, s=0):
-    if y <= 0 or y > 9999:
+    """Lenient roll-over; results outside years 1 to 9999 are unusable."""
+    if y <= 0:
         return -1
-    months = (y * 12 + (mo - 1))
-    yy, mm = divmod(months, 12)
-    if yy <= 0 or yy > 9999:
+    yy, mm = divmod(y * 12 + (mo - 1), 12)
+    # Count days from the first of the month with proleptic Gregorian ordinals,
+    # which stay valid where datetime cannot go.
+    try:
+        first = dt.date(yy, mm + 1, 1).toordinal()
+    except ValueError:
+        return -1
+    days = first + (d - 1) - dt.date(1970, 1, 1).toordinal()
+    ms = (days * 86400 + h * 3600 + mi * 60 + s) * 1000
+    if not (-62135596800000 <= ms < 253402300800000):
         return -1
-    base = dt.datetime(yy, mm + 1, 1, tzinfo=UTC)
-    total = base + dt.timedelta(days=d - 1, hours=h, minutes=mi, seconds=s)
-    return int((total - EPOCH).total_seconds() * 1000)
+    return ms
 
 
 def lenient_ts_ms(v):

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 # Fallback of the lenient rules for an unusable time, in epoch milliseconds.
 UNUSABLE_MS = -1
 TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss"
+# Epoch milliseconds of 0001-01-01 and 10000-01-01 UTC, the range of usable times.
+FIRST_MS = -62135596800000
+END_MS = 253402300800000
 
 _STRICT_TIME = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})(\.\d+)?$"
 _STRICT_DATE = r"^(\d{4})-(\d{2})-(\d{2})$"
@@ -30,14 +33,16 @@ def _int_at(text: Column, start: int, length: int) -> Column:
 def strict_timestamp(text: Column) -> Column:
     """TIMESTAMP of a whole ``yyyy-MM-dd HH:mm:ss[.fff]`` text read as UTC; else NULL."""
     fields = [_int_at(text, a, b) for a, b in ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))]
-    return F.when(text.rlike(_STRICT_TIME), F.try_make_timestamp(*fields, F.lit("UTC")))
+    # Spark's constructor would carry second 60 into the next minute.
+    valid = text.rlike(_STRICT_TIME) & (fields[5] < 60) & (fields[0] > 0)
+    return F.when(valid, F.try_make_timestamp(*fields, F.lit("UTC")))
 
 
 def strict_date(text: Column) -> Column:
     """DATE of a text whose first ten characters are a valid ``yyyy-MM-dd``; else NULL."""
     head = F.substring(text, 1, 10)
     return F.when(
-        head.rlike(_STRICT_DATE),
+        head.rlike(_STRICT_DATE) & (_int_at(head, 1, 4) > 0),
         F.try_make_timestamp(_int_at(head, 1, 4), _int_at(head, 6, 2), _int_at(head, 9, 2), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC")),
     ).cast("date")
 
@@ -71,9 +76,11 @@ def lenient_ms(parts: Column) -> Column:
         + F.element_at(parts, 6).try_cast("bigint"),
     ).otherwise(F.lit(0).cast("bigint"))
     ms = F.unix_millis(rolled) + seconds * 1000
-    # Bounds keep absurd field values from overflowing the date arithmetic.
+    # Bounds keep absurd field values from overflowing the date arithmetic;
+    # a result outside years 1 to 9999 is unusable.
     usable = (n[0] > 0) & (n[1] <= 1_200_000) & (n[2] <= 36_500_000)
-    return F.coalesce(F.when(usable, ms), F.lit(UNUSABLE_MS).cast("bigint"))
+    in_range = (ms >= F.lit(FIRST_MS)) & (ms < F.lit(END_MS))
+    return F.coalesce(F.when(usable & in_range, ms), F.lit(UNUSABLE_MS).cast("bigint"))
 
 
 def lenient_timestamp_ms(text: Column) -> Column:
