@@ -113,3 +113,19 @@ def test_quarantine_summary_counts_every_invalid_record(spark, tables):
     total = summary.agg(F.sum("records")).first()[0]
     assert total == retail.envelope_quarantine(spark, tables).count()
     assert set(summary.columns) == {"table", "topic", "partition", "reason", "hour", "records", "first_offset", "last_offset"}
+
+
+def test_kafka_starting_offsets_from_group_commits(spark, tables):
+    import json
+
+    from tidemark.sources import offsets
+
+    commits = spark.read.parquet(f"{tables}/group_offsets.parquet")
+    spec = json.loads(offsets.starting_offsets_json(commits, "order-detail-join", "retail.sales_order, retail.sales_order_detail"))
+    latest = {
+        (r["topic"], r["partition"]): r["committed_offset"]
+        for r in offsets.committed_offsets(commits, "order-detail-join").collect()
+    }
+    flat = {(t, int(p)): o for t, parts in spec.items() for p, o in parts.items()}
+    assert flat == {k: v for k, v in latest.items() if k[0] in ("retail.sales_order", "retail.sales_order_detail")}
+    assert offsets.starting_offsets_json(commits, "no-such-group", "retail.sales_order") == "latest"

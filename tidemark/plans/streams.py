@@ -32,6 +32,7 @@ class StreamRun:
         self.tables_dir = tables_dir
         self.session = jobs.job_session(spark, state_partitions)
         self.root = run_dir(spark, name)
+        self._middles: dict[str, object] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -40,8 +41,10 @@ class StreamRun:
         """Land a dump, or its first or second half by record time, for replay."""
         records = retail.log(self.session, self.tables_dir, table)
         if part != "all":
-            middle = replay.median_timestamp(records)
-            first, rest = replay.split_at(records, F.col("timestamp") < middle)
+            # One split point per dump, so the two halves cover it exactly.
+            if table not in self._middles:
+                self._middles[table] = replay.median_timestamp(records)
+            first, rest = replay.split_at(records, F.col("timestamp") < self._middles[table])
             records = first if part == "first" else rest
         files = 1 if part == "first" else FILES_PER_DUMP
         replay.land(records, self.path(f"landing/{table}"), files)

@@ -28,7 +28,11 @@ def split_at(records: DataFrame, boundary: Column) -> tuple[DataFrame, DataFrame
     return records.filter(boundary), records.filter(~boundary)
 
 
-def median_timestamp(records: DataFrame):
-    """An approximate middle record timestamp, to split a dump into two arrivals."""
+def median_timestamp(records: DataFrame) -> Column:
+    """An approximate middle record timestamp, to split a dump into two arrivals.
+
+    The value is computed once, here, and returned as a literal, so both
+    halves split on the same instant.
+    """
     micros = records.select(F.unix_micros("timestamp").alias("t")).approxQuantile("t", [0.5], 0.01)
     return F.timestamp_micros(F.lit(int(micros[0]) if micros else 0))
