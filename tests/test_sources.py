@@ -129,3 +129,13 @@ def test_kafka_starting_offsets_from_group_commits(spark, tables):
     flat = {(t, int(p)): o for t, parts in spec.items() for p, o in parts.items()}
     assert flat == {k: v for k, v in latest.items() if k[0] in ("retail.sales_order", "retail.sales_order_detail")}
     assert offsets.starting_offsets_json(commits, "no-such-group", "retail.sales_order") == "latest"
+
+
+def test_entity_scan_prunes_columns_and_pushes_topics(spark, tables):
+    plan = retail.sales_order_detail(spark, tables)._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
+    assert scans
+    for scan in scans:
+        assert "PushedFilters: [In(topic" in scan
+        read_schema = scan[scan.index("ReadSchema"):]
+        assert "key" not in read_schema and "timestampType" not in read_schema
