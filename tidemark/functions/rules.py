@@ -3,8 +3,8 @@
 ``null`` mode (the default) gives SQL NULL for a field that is absent, JSON
 null, unparseable or out of range, and gives times their native types.
 
-``sentinel`` mode reproduces the fallback constants of the original CDC
-mappers, for users who opt into them: a missing or bad long is -999999999,
+``sentinel`` mode gives fixed fallback values instead, for users who opt
+into them: a missing or bad long is -999999999,
 a byte wraps to 8 bits with -128 as fallback, an integer wraps to 32 bits,
 times are lenient epoch milliseconds with -1 as fallback, and a JSON null
 string is the text ``null``. Missing keys then share one value and join with
