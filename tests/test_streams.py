@@ -233,3 +233,18 @@ def test_sql_over_streaming_views(spark, scratch):
         jobs.run(sinks.append_to_folder(joined, out, chk))
     rows = spark.read.parquet(out).collect()
     assert _pairs(rows) == [(10, "A1"), (10, "A2"), (11, "A1"), (11, "A2"), (13, "A1"), (13, "A2")]
+
+
+def test_bounded_dedupe_removes_copies_across_batches(spark, scratch):
+    run = Replay(spark, scratch)
+    first = detail_records(0)
+    run.add("details", first)
+    out, chk = f"{run.root}/out", f"{run.root}/chk"
+    stream = topic_source.distinct_records(run.records("details"), within="1 day")
+    jobs.run(sinks.append_to_folder(stream, out, chk))
+    # The same records again (copies), plus one new record.
+    run.add("details", first + detail_records(1, 100))
+    stream = topic_source.distinct_records(run.records("details"), within="1 day")
+    jobs.run(sinks.append_to_folder(stream, out, chk))
+    offsets = sorted(r["offset"] for r in spark.read.parquet(out).collect())
+    assert offsets == [0, 1, 100]

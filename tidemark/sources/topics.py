@@ -59,8 +59,18 @@ def subscribed(records: DataFrame, topics: str | Iterable[str]) -> DataFrame:
     return records.filter(F.col("topic").isin(names))
 
 
-def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per record coordinate. On a stream this keeps the seen coordinates in state."""
+def distinct_records(records: DataFrame, within: str | None = None) -> DataFrame:
+    """One row per record coordinate.
+
+    On a stream this keeps every seen coordinate in state. With ``within``
+    (a delay such as ``"1 day"``) a stream keeps coordinates only until the
+    log-time watermark passes them: copies of a record share its log time,
+    so copies arriving within the delay are still removed and state stays
+    bounded, but a record whose log time is further behind the newest one
+    seen is dropped as late.
+    """
+    if within and records.isStreaming:
+        return records.withWatermark("timestamp", within).dropDuplicatesWithinWatermark(COORDINATES)
     return records.dropDuplicates(COORDINATES)
 
 
