@@ -221,7 +221,8 @@ def detail_order_dimension_job(spark: SparkSession, tables_dir: str) -> DataFram
 def _lookup_stream(spark: SparkSession, tables_dir: str, name: str, ttl_micros: int) -> DataFrame:
     run = StreamRun(spark, tables_dir, name)
     snapshot = run.snapshot()
-    change_rows = retail.version_changes(run.session, tables_dir)
+    # Decoded once for the whole run rather than in every micro-batch.
+    change_rows = materialize(retail.version_changes(run.session, tables_dir))
 
     def start():
         query = jobs.lookup_job(
