@@ -116,13 +116,16 @@ def kafka_stream(
     topics: str | Iterable[str],
     starting_offsets: str = "latest",
     options: dict[str, str] | None = None,
+    max_offsets_per_trigger: int | None = None,
 ) -> DataFrame:
     """Subscribe to Kafka topics. Needs the Kafka connector on the classpath.
 
     ``starting_offsets`` only applies to a first start: afterwards the
     query's checkpoint decides where to resume. See
     :func:`tidemark.sources.offsets.starting_offsets_json` to start from a
-    consumer group's commits.
+    consumer group's commits. ``max_offsets_per_trigger`` bounds the records
+    of one micro-batch, and with it the rows of a hot key that a keyed state
+    function sees at once.
     """
     reader = (
         spark.readStream.format("kafka")
@@ -130,6 +133,8 @@ def kafka_stream(
         .option("subscribe", ",".join(parse_topic_list(topics)))
         .option("startingOffsets", starting_offsets)
     )
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
     return reader.load().select(*LOG_COLUMNS)
