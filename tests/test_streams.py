@@ -248,3 +248,20 @@ def test_bounded_dedupe_removes_copies_across_batches(spark, scratch):
     jobs.run(sinks.append_to_folder(stream, out, chk))
     offsets = sorted(r["offset"] for r in spark.read.parquet(out).collect())
     assert offsets == [0, 1, 100]
+
+
+def test_console_sink_prints_the_stream(spark, scratch):
+    run = Replay(spark, scratch)
+    run.add("details", detail_records(0))
+    query = sinks.to_console(run.details(), f"{run.root}/chk", available_now=True)
+    jobs.run(query)
+    assert sum(p["numInputRows"] for p in query.recentProgress) == 2
+
+
+def test_entity_build_fails_on_invalid_when_asked(spark):
+    # A truncated value made up for the test.
+    rows = detail_records(0) + [(None, b'{"data":', "retail.sales_order_detail", 0, 9, dt.datetime(2020, 12, 1), 0)]
+    records = spark.createDataFrame(rows, LOG_SCHEMA)
+    assert entities.sales_order_detail(records).count() == 2
+    with pytest.raises(Exception, match="invalid record"):
+        entities.sales_order_detail(records, fail_on_invalid=True).collect()

@@ -36,12 +36,14 @@ def append_to_folder(
     return _trigger(writer, available_now, processing_time).start(output)
 
 
-def to_console(stream: DataFrame, checkpoint: str | None = None, truncate: bool = False) -> StreamingQuery:
+def to_console(
+    stream: DataFrame, checkpoint: str | None = None, truncate: bool = False, available_now: bool = False
+) -> StreamingQuery:
     """Print each appended row once, for inspection."""
     writer = stream.writeStream.format("console").outputMode("append").option("truncate", str(truncate).lower())
     if checkpoint:
         writer = writer.option("checkpointLocation", checkpoint)
-    return writer.start()
+    return _trigger(writer, available_now, None).start()
 
 
 def per_batch_folders(
