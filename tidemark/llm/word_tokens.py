@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import functools
 import re
+from array import array
 
 import numpy as np
 from tokenizers import Tokenizer, pre_tokenizers
@@ -40,19 +41,23 @@ class WordTokenizer:
         self._cache: dict[str, bytes] = {"": b""}
 
     def _learn(self, words: set[str]) -> None:
-        cache, others = self._cache, []
+        cache, tokenize, others = self._cache, self._model.tokenize, []
         for word in words:
             match = _LATIN.match(word)
             if not match:
                 others.append(word)
                 continue
-            head, tail = match[1].lower(), match[2]
-            if head not in cache:
-                tokens = self._model.tokenize(head.translate(self._spelled))
-                cache[head] = np.array([token.id for token in tokens], ID_TYPE).tobytes()
-            if tail not in cache:
-                cache[tail] = self._encode_whole([tail])[0]
-            cache[word] = cache[head] + cache[tail]
+            head, tail = match.groups()
+            head = head.lower()
+            ids = cache.get(head)
+            if ids is None:
+                tokens = tokenize(head if head.isascii() else head.translate(self._spelled))
+                ids = cache[head] = array("I", [token.id for token in tokens]).tobytes()
+            if tail:
+                if tail not in cache:
+                    cache[tail] = self._encode_whole([tail])[0]
+                ids += cache[tail]
+            cache[word] = ids
         cache.update(zip(others, self._encode_whole(others)))
 
     def _encode_whole(self, words: list[str]) -> list[bytes]:
