@@ -43,7 +43,7 @@ def strict_json(raw):
     except UnicodeDecodeError:
         return False, None
     try:
-        doc = json.loads(text, object_pairs_hook=_pairs, parse_float=Decimal, parse_constant=_bad_constant)
+        doc = json.loads(text, object_pairs_hook=_pairs, parse_float=Number, parse_constant=_bad_constant)
     except (ValueError, RecursionError):
         return False, None
     return True, doc
@@ -59,6 +59,15 @@ def _in_range(n, bits):
     return -(1 << (bits - 1)) <= n < (1 << (bits - 1))
 
 
+class Number(Decimal):
+    """A JSON fraction or exponent that remembers how it was written."""
+
+    def __new__(cls, text):
+        number = super().__new__(cls, text)
+        number.text = text
+        return number
+
+
 def long_value(v):
     if v is MISSING or v is None or isinstance(v, (dict, list)):
         return None
@@ -141,7 +150,7 @@ def text_of(v):
     if isinstance(v, (dict, list)):
         return ""
     if isinstance(v, Decimal):
-        return str(v.normalize()) if "E" not in str(v.normalize()) else format(v, "f")
+        return getattr(v, "text", str(v))
     return str(v)
 
 

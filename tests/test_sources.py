@@ -121,14 +121,17 @@ def test_kafka_starting_offsets_from_group_commits(spark, tables):
     from tidemark.sources import offsets
 
     commits = spark.read.parquet(f"{tables}/group_offsets.parquet")
-    spec = json.loads(offsets.starting_offsets_json(commits, "order-detail-join", "retail.sales_order, retail.sales_order_detail"))
+    topics = ("retail.sales_order", "retail.sales_order_detail")
+    partitions = {topic: range(9) for topic in topics}
+    spec = json.loads(offsets.starting_offsets_json(commits, "order-detail-join", topics, partitions))
     latest = {
         (r["topic"], r["partition"]): r["committed_offset"]
         for r in offsets.committed_offsets(commits, "order-detail-join").collect()
     }
     flat = {(t, int(p)): o for t, parts in spec.items() for p, o in parts.items()}
-    assert flat == {k: v for k, v in latest.items() if k[0] in ("retail.sales_order", "retail.sales_order_detail")}
-    assert offsets.starting_offsets_json(commits, "no-such-group", "retail.sales_order") == "latest"
+    assert flat == {(topic, p): latest.get((topic, p), -1) for topic in topics for p in range(9)}
+    unknown = offsets.starting_offsets_json(commits, "no-such-group", "retail.sales_order", {"retail.sales_order": [0, 1]})
+    assert json.loads(unknown) == {"retail.sales_order": {"0": -1, "1": -1}}
 
 
 def test_entity_scan_prunes_columns_and_pushes_topics(spark, tables):

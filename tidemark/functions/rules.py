@@ -16,6 +16,9 @@ Python.
 
 from __future__ import annotations
 
+import functools
+import operator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +36,8 @@ DEFAULT_DECIMAL = "decimal(38,18)"
 _INTEGRAL_TEXT = r"^[+-]?\d+$"
 _FRACTION_TEXT = r"^[+-]?\d+\.\d+$"
 _NUMBER_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+# The content of a JSON string, or a JSON number outside of strings.
+_STRING_OR_NUMBER = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"|(-?\d[\d.eE+-]*)'
 _EDGE_SPACE = r"^\s+|\s+$"
 
 
@@ -53,10 +58,11 @@ class Field:
     :func:`typed_frame` builds it from columns computed once per row instead.
     """
 
-    def __init__(self, v: Column, kind: Column | None = None, raw_text: Column | None = None, parts: Column | None = None):
+    def __init__(self, v: Column, kind: Column | None = None, raw_text: Column | None = None, parts: Column | None = None, exact_text: Column | None = None):
         self.v = v
         self.kind = F.schema_of_variant(v) if kind is None else kind
         self.raw_text = F.try_variant_get(v, "$", "string") if raw_text is None else raw_text
+        self.exact_text = self.raw_text if exact_text is None else exact_text
         self.parts = parts
         self.absent = self.v.isNull()
         self.is_null = F.is_variant_null(self.v)
@@ -70,7 +76,7 @@ class Field:
 
     def scalar_text(self) -> Column:
         """A scalar's text (numbers with their digits), empty text for objects and arrays."""
-        return F.when(self.is_container, F.lit("")).otherwise(self.raw_text)
+        return F.when(self.is_container, F.lit("")).otherwise(self.exact_text)
 
     def time_text(self) -> Column:
         """The text a time rule reads: NULL for JSON null or a missing field."""
@@ -138,17 +144,14 @@ def byte_rule(data, name: str | None = None, mode: str = NULL_MODE) -> Column:
 def decimal_rule(data, name: str | None = None, mode: str = NULL_MODE, type_name: str = DEFAULT_DECIMAL) -> Column:
     """Exact decimal of a number or numeric text; NULL for padded or non-numeric text.
 
-    Text with more than 38 digits is rejected rather than rounded. The rule is
+    A number of more than 38 digits is rejected rather than rounded. The rule is
     the same in both modes.
     """
     f = _field(data, name)
-    text = f.raw_text
+    text = f.exact_text
     digits = F.length(F.regexp_replace(F.regexp_replace(text, r"[eE].*$", ""), r"[^0-9]", ""))
     text_ok = text.rlike(_NUMBER_TEXT) & (digits <= 38)
-    return (
-        F.when(f.is_number, F.try_variant_get(f.v, "$", type_name))
-        .when(f.is_text & text_ok, text.try_cast(type_name))
-    )
+    return F.when((f.is_number | f.is_text) & text_ok, text.try_cast(type_name))
 
 
 def string_rule(data, name: str | None = None, mode: str = NULL_MODE) -> Column:
@@ -234,6 +237,15 @@ _LENIENT_TIME_TYPES = {"timestamp", "time_text", "time_instant"}
 _INTEGRAL_TYPES = {"long", "bigint", "integer", "int", "byte", "tinyint"}
 
 
+def _quoted_numbers(text: Column) -> Column:
+    """JSON text with its numbers as strings, so that a parser leaves their digits alone."""
+    return F.regexp_replace(text, _STRING_OR_NUMBER, '"$1$2"')
+
+
+def _keeps_digits(type_name: str) -> bool:
+    return type_name.strip().lower().startswith(("string", "decimal"))
+
+
 def typed_frame(
     df: DataFrame,
     data: Column,
@@ -241,12 +253,17 @@ def typed_frame(
     mode: str = NULL_MODE,
     keep: list[str] | tuple[str, ...] = (),
     prefix: str = "$",
+    raw: str | None = None,
 ) -> DataFrame:
     """``keep`` columns plus one typed column per ``spec`` entry, read from ``data``.
 
     Fields are read at ``prefix`` within ``data``: a path such as ``$.data``
     reads the row image inside a change record without copying it first.
 
+    ``raw`` names a column with the JSON text that ``data`` was parsed from. VARIANT
+    keeps a number's value but not its digits, so string and decimal fields take
+    the digits of fractions and exponents from there. The column is dropped.
+
     Each field's member, kind and text are computed once per row in a first
     projection, and a lenient time's fields in a second, before the rules
     read them; evaluating them inside every branch of the rules would repeat
@@ -263,7 +280,7 @@ def typed_frame(
             # Integral rules read the text of JSON strings only.
             text = F.when(kind == F.lit("STRING"), text)
         first += [v.alias(f"{tag}_v"), kind.alias(f"{tag}_k"), text.alias(f"{tag}_t")]
-    staged = df.select(*keep, *first)
+    staged = df.select(*keep, *first, *([F.col(raw).cast("string").alias("_raw")] if raw else []))
     second = []
     for name, type_name in spec.items():
         tag = names[name]
@@ -272,6 +289,14 @@ def typed_frame(
             f = Field(F.col(f"{tag}_v"), F.col(f"{tag}_k"), F.col(f"{tag}_t"))
             parts = times.lenient_date_parts if key == "date" else times.lenient_time_parts
             second.append(parts(f.time_text()).alias(f"{tag}_p"))
+    written = [name for name, kind in spec.items() if raw and _keeps_digits(kind)]
+    if written:
+        kinds = [F.col(f"{names[name]}_k") for name in written]
+        any_number = functools.reduce(operator.or_, [k.startswith("DECIMAL") | (k == "DOUBLE") for k in kinds])
+        schema = ", ".join(f"`{name}`: string" for name in written)
+        for outer in reversed(prefix.split(".")[1:]):
+            schema = f"`{outer}`: struct<{schema}>"
+        second.append(F.when(any_number, F.from_json(_quoted_numbers(F.col("_raw")), f"struct<{schema}>")).alias("_written"))
     if second:
         staged = staged.select("*", *second)
     final = []
@@ -279,5 +304,8 @@ def typed_frame(
         tag = names[name]
         parts = F.col(f"{tag}_p") if f"{tag}_p" in staged.columns else None
         f = Field(F.col(f"{tag}_v"), F.col(f"{tag}_k"), F.col(f"{tag}_t"), parts)
+        if name in written:
+            digits = F.col(".".join(["_written", *prefix.split(".")[1:], name]))
+            f.exact_text = F.when(f.is_number & digits.isNotNull(), digits).otherwise(f.raw_text)
         final.append(rule(type_name, f, mode=mode).alias(name))
     return staged.select(*keep, *final)

@@ -22,8 +22,8 @@ END_MS = 253402300800000
 
 _STRICT_TIME = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})(\.\d+)?$"
 _STRICT_DATE = r"^(\d{4})-(\d{2})-(\d{2})$"
-_LENIENT_TIME = r"^\s*(\d{1,9})-(\d{1,9})-(\d{1,9}) (\d{1,9}):(\d{1,9}):(\d{1,9})"
-_LENIENT_DATE = r"^\s*(\d{1,9})-(\d{1,9})-(\d{1,9})"
+_LENIENT_TIME = r"^\s*(\d+)-(\d+)-(\d+) (\d+):(\d+):(\d+)"
+_LENIENT_DATE = r"^\s*(\d+)-(\d+)-(\d+)"
 
 
 def _int_at(text: Column, start: int, length: int) -> Column:
@@ -43,7 +43,7 @@ def strict_date(text: Column) -> Column:
     head = F.substring(text, 1, 10)
     return F.when(
         head.rlike(_STRICT_DATE) & (_int_at(head, 1, 4) > 0),
-        F.try_make_timestamp(_int_at(head, 1, 4), _int_at(head, 6, 2), _int_at(head, 9, 2), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC")),
+        F.try_make_timestamp_ntz(*(_int_at(head, *at) for at in ((1, 4), (6, 2), (9, 2))), *[F.lit(0)] * 3),
     ).cast("date")
 
 
@@ -66,21 +66,24 @@ def lenient_ms(parts: Column) -> Column:
     Out-of-range fields carry into the next unit, as in a lenient calendar:
     month 13 is January of the next year and hour 25 is 1 o'clock the next day.
     """
-    n = [F.element_at(parts, i).try_cast("int") for i in range(1, 4)]
-    rolled = F.try_make_timestamp(n[0], F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
-    rolled = F.timestamp_add("DAY", n[2] - 1, F.timestamp_add("MONTH", n[1] - 1, rolled))
-    seconds = F.when(
-        F.size(parts) >= 6,
-        F.element_at(parts, 4).try_cast("bigint") * 3600
-        + F.element_at(parts, 5).try_cast("bigint") * 60
-        + F.element_at(parts, 6).try_cast("bigint"),
-    ).otherwise(F.lit(0).cast("bigint"))
-    ms = F.unix_millis(rolled) + seconds * 1000
-    # Bounds keep absurd field values from overflowing the date arithmetic;
-    # a result outside years 1 to 9999 is unusable.
-    usable = (n[0] > 0) & (n[1] <= 1_200_000) & (n[2] <= 36_500_000)
-    in_range = (ms >= F.lit(FIRST_MS)) & (ms < F.lit(END_MS))
-    return F.coalesce(F.when(usable & in_range, ms), F.lit(UNUSABLE_MS).cast("bigint"))
+    def add(a: Column, b: Column) -> Column:
+        return F.try_add(a, b)
+
+    def scale(a: Column, b: int) -> Column:
+        return F.try_multiply(a, F.lit(b).cast("bigint"))
+
+    year, month, day = (F.element_at(parts, i).try_cast("bigint") for i in (1, 2, 3))
+    months = add(scale(year, 12), month - 1)
+    # Days and times of day only add time, but for day 0, so later years stay out of range.
+    in_reach = (year > 0) & months.between(12, 10_000 * 12 + 11)
+    start = F.make_date(F.floor(months / 12).cast("int"), (F.pmod(months, F.lit(12)) + 1).cast("int"), F.lit(1))
+    days = F.when(in_reach, add(F.unix_date(start).cast("bigint"), day - 1))
+    hour, minute, second = (F.element_at(parts, i).try_cast("bigint") for i in (4, 5, 6))
+    seconds = F.when(F.size(parts) >= 6, add(add(scale(hour, 3600), scale(minute, 60)), second)).otherwise(
+        F.lit(0).cast("bigint")
+    )
+    ms = scale(add(scale(days, 86_400), seconds), 1000)
+    return F.coalesce(F.when((ms >= F.lit(FIRST_MS)) & (ms < F.lit(END_MS)), ms), F.lit(UNUSABLE_MS).cast("bigint"))
 
 
 def lenient_timestamp_ms(text: Column) -> Column:

@@ -42,13 +42,18 @@ def changes(records: DataFrame, topics: Sequence[str] | str = entities.DATA_VERS
     Changes without an id are left out; repeated copies of a record count once.
     """
     listed = topic_source.subscribed(records, topics).select("topic", "partition", "offset", "timestamp", "value")
-    valid = envelope.parse_values(listed)
+    valid = envelope.parse_values(listed, keep_raw=True)
     value = F.col("value")
     kind = F.try_variant_get(value, "$.type", "string")
     spec = {"id": "long", "data_string": "string", "create_time": "timestamp", "update_time": "timestamp"}
     flagged = valid.withColumn("deleted", F.coalesce(kind == F.lit("delete"), F.lit(False)))
     rows = rules.typed_frame(
-        flagged, value, spec, keep=["topic", "partition", "offset", "timestamp", "deleted", "_reason"], prefix="$.data"
+        flagged,
+        value,
+        spec,
+        keep=["topic", "partition", "offset", "timestamp", "deleted", "_reason"],
+        prefix="$.data",
+        raw="raw_value",
     ).withColumnRenamed("timestamp", "ts")
     valid_rows = envelope.keep_valid(topic_source.distinct_records(rows))
     return valid_rows.filter(F.col("id").isNotNull()).drop("topic", "partition")

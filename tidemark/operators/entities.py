@@ -119,8 +119,10 @@ def typed(
     """
     keep = [c for c in keep if c not in COORDS]
     listed = topic_source.subscribed(records, topics).select(*COORDS, *keep, "value")
-    parsed = envelope.parse_values(listed)
-    extracted = rules.typed_frame(parsed, F.col("value"), spec, mode, keep=[*COORDS, *keep, "_reason"], prefix="$.data")
+    parsed = envelope.parse_values(listed, keep_raw=True)
+    extracted = rules.typed_frame(
+        parsed, F.col("value"), spec, mode, keep=[*COORDS, *keep, "_reason"], prefix="$.data", raw="raw_value"
+    )
     return envelope.keep_valid(topic_source.distinct_records(extracted), fail_on_invalid)
 
 

@@ -25,10 +25,6 @@ from tidemark.functions import times
 INNER, LEFT, RIGHT, FULL = "inner", "left", "right", "full"
 JOIN_TYPES = (INNER, LEFT, RIGHT, FULL)
 
-# Largest dimension (in rows) that is broadcast to every task. Above it, the
-# dimension join falls back to a shuffle join.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 def star_names(left: Sequence[str], right: Sequence[str]) -> list[str]:
     """Names for the right columns under ``SELECT *`` naming."""
@@ -119,10 +115,13 @@ def interval_condition(
     lower_seconds: int = 240,
     upper_seconds: int = 240,
 ) -> Column:
-    """``left_time - lower <= right_time <= left_time + upper``, bounds included."""
-    return (right_time >= F.timestamp_add("SECOND", F.lit(-lower_seconds), left_time)) & (
-        right_time <= F.timestamp_add("SECOND", F.lit(upper_seconds), left_time)
-    )
+    """``left_time - lower <= right_time <= left_time + upper``, bounds included.
+
+    The bounds are interval arithmetic, which a watermarked stream join reads to
+    tell when state can be dropped.
+    """
+    lower, upper = (F.make_dt_interval(secs=F.lit(seconds)) for seconds in (lower_seconds, upper_seconds))
+    return (right_time >= left_time - lower) & (right_time <= left_time + upper)
 
 
 def interval_join(
@@ -154,30 +153,17 @@ def interval_join(
     return left.join(renamed, on, "inner")
 
 
-def size_checked_broadcast(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` marked for broadcast if it has at most ``row_limit`` rows, else unchanged.
-
-    Counting runs a job, so pass a small, saved table such as a dimension
-    snapshot; it is not meant for streams.
-    """
-    return F.broadcast(df) if df.count() <= row_limit else df
-
-
 def dimension_join(
     facts: DataFrame,
     dimension: DataFrame,
     fact_key: str,
     dimension_key: str = "id",
-    broadcast_row_limit: int | None = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Inner join of facts with a dimension; NULL and unmatched keys give no row.
 
-    The dimension is broadcast when its row count is within
-    ``broadcast_row_limit`` (``None`` skips the check and leaves the choice
-    to Spark). Pass a saved snapshot so that reruns see the same rows.
+    Spark broadcasts the dimension when its size in bytes allows it. Pass a saved
+    snapshot so that reruns see the same rows and Spark knows that size.
     """
     renamed = star_right(facts, dimension)
-    if broadcast_row_limit is not None:
-        renamed = size_checked_broadcast(renamed, broadcast_row_limit)
     dkey = _key_name(facts, dimension, dimension_key)
     return facts.join(renamed, F.col(fact_key) == F.col(dkey), "inner")

@@ -46,17 +46,22 @@ def resume_from_commits(
     return topic_source.distinct_records(joined.select(*topic_source.LOG_COLUMNS))
 
 
-def starting_offsets_json(commits: DataFrame, group: str, topics: str | Iterable[str]) -> str:
+def starting_offsets_json(
+    commits: DataFrame, group: str, topics: str | Iterable[str], partitions: dict[str, Iterable[int]]
+) -> str:
     """The ``startingOffsets`` option of Spark's Kafka source for a group's commits.
 
-    Partitions without a commit start at the latest offset (-1). Collects one
-    row per committed partition to the driver, a size bounded by the
-    partition count.
+    ``partitions`` lists every partition of each topic, as the source rejects an
+    option that leaves one out. Partitions without a commit start at the latest
+    offset (-1). Collects one row per committed partition to the driver, a size
+    bounded by the partition count.
     """
     names = topic_source.parse_topic_list(topics)
+    missing = [name for name in names if name not in partitions]
+    if missing:
+        raise ValueError(f"no partitions are listed for {missing}")
     rows = committed_offsets(commits, group).filter(F.col("topic").isin(names)).collect()
-    spec: dict[str, dict[str, int]] = {name: {} for name in names}
-    for row in rows:
-        spec[row["topic"]][str(row["partition"])] = int(row["committed_offset"])
-    chosen = {t: p for t, p in spec.items() if p}
-    return json.dumps(chosen) if chosen else "latest"
+    committed = {(row["topic"], row["partition"]): int(row["committed_offset"]) for row in rows}
+    return json.dumps(
+        {name: {str(p): committed.get((name, p), -1) for p in partitions[name]} for name in names}
+    )

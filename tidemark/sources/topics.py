@@ -74,26 +74,14 @@ def distinct_records(records: DataFrame, within: str | None = None) -> DataFrame
     return records.dropDuplicates(COORDINATES)
 
 
-def read_log(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
+def read_log(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
     """Read a topic dump (Parquet files with the log record schema) as a batch table.
 
-    Decoding is CPU-bound, so a dump read as fewer partitions than the
-    cluster has cores (a few small files) is spread over all cores first.
-    Large dumps already have many more partitions than cores and are left
-    as they are. Filters and column pruning still reach the file scan.
+    ``partitions`` deals the raw records out anew before they are decoded, for a
+    dump of a few small files that would otherwise keep a few cores busy.
     """
     records = spark.read.schema(LOG_SCHEMA).parquet(path).select(*LOG_COLUMNS)
-    return spread_small(records) if spread else records
-
-
-def spread_small(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the default parallelism if it has fewer partitions."""
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        current = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df.repartition(cores) if current < cores else df
+    return records.repartition(partitions) if partitions else records
 
 
 def stream_log(

@@ -30,23 +30,16 @@ DIMENSION_KEY = ("data_version", "id")
 def job_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
     """A session sharing ``spark``'s context, with the settings stream jobs need.
 
-    Stateful queries fix their partition count at the first checkpoint, so it
-    is chosen here; the RocksDB store keeps state off the heap and is required
+    Stateful queries fix their partition count at the first checkpoint: it is
+    ``state_partitions``, or else the session's shuffle partitions. The RocksDB store keeps state off the heap and is required
     by the outer-join processor. The caller's own session is left unchanged.
     """
     session = spark.newSession()
     session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     session.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     session.conf.set("spark.sql.session.timeZone", spark.conf.get("spark.sql.session.timeZone"))
-    if not state_partitions:
-        # More state partitions than twice the cores only adds per-batch tasks.
-        configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        try:
-            cores = spark.sparkContext.defaultParallelism
-        except Exception:
-            cores = configured
-        state_partitions = max(1, min(configured, 2 * cores))
-    session.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    partitions = state_partitions or spark.conf.get("spark.sql.shuffle.partitions")
+    session.conf.set("spark.sql.shuffle.partitions", str(partitions))
     return session
 
 
