@@ -70,7 +70,8 @@ class Packer:
                     continue
             free[best] = False
             taken.append(best)
-        self.pool = [one for i, one in enumerate(self.pool) if i not in set(taken)] if taken else self.pool
+        for i in sorted(taken, reverse=True):
+            del self.pool[i]
         self.needs = np.delete(self.needs, taken, axis=0)
         return pieces
 
