@@ -174,6 +174,68 @@ def as_of_lookup(
     )
 
 
+
+def versions(snapshot: DataFrame, change_rows: DataFrame, period_micros: int = TEN_MINUTES_MICROS) -> DataFrame:
+    """Every version of the dimension that a read once per period shows.
+
+    The table is read at the start and then at each multiple of the period, and a
+    change is seen by the first read after it. One row per id and unbroken run of reads
+    that show the same values: ``valid_from`` is the first of them (NULL for the start)
+    and ``valid_to`` the next read after the run (NULL if there is none).
+    """
+    period = F.make_dt_interval(secs=F.lit(period_micros / 1_000_000))
+    read = F.when(F.col("rank") == 1, times.truncate_to(F.col("ts"), period_micros) + period)
+    row = F.when(~F.col("deleted"), F.struct(*VALUE_COLUMNS))
+    shown = (
+        _events(snapshot, change_rows)
+        .groupBy("id", read.alias("valid_from"))
+        .agg(F.max_by(F.struct(row.alias("row")), F.struct("ts", "offset")).alias("last"))
+        .select("id", "valid_from", "last.row")
+    )
+    reads = Window.partitionBy("id").orderBy("valid_from")
+    turns = shown.withColumn("before", F.lag("row").over(reads)).where(~F.col("row").eqNullSafe(F.col("before")))
+    runs = turns.withColumn("valid_to", F.lead("valid_from").over(reads))
+    return runs.where("row is not null").select("id", "row.*", "valid_from", "valid_to")
+
+
+def corrections(
+    facts: DataFrame, fact_key: str, fact_time: str, snapshot: DataFrame, change_rows: DataFrame, ttl_micros: int
+) -> DataFrame:
+    """What brings the rows of :func:`as_of_lookup` up to date with the latest dimension.
+
+    A fact whose dimension row has changed since its lookup gives its old joined row with
+    ``weight`` -1 and its new one with 1; a row that was or is missing is left out.
+    ``fact_time`` is not part of the output.
+    """
+    probed = facts.withColumn("_at", times.truncate_to(F.col(fact_time), ttl_micros))
+    probes = probed.where(F.col(fact_key).isNotNull()).select(F.col(fact_key).alias("_fact"), "_at").distinct()
+    row = F.struct("id", *VALUE_COLUMNS)
+    old = as_of_lookup(probes, "_fact", "_at", snapshot, change_rows, 0, [("_fact", "id")])
+    new = state_at(snapshot, change_rows).select(F.col("id").alias("_fact"), row.alias("new"))
+    changed = (
+        probes.join(old.select("_fact", "_at", row.alias("old")), ["_fact", "_at"], "left")
+        .join(new, "_fact", "left")
+        .where(~F.col("old").eqNullSafe(F.col("new")))
+        .withColumnRenamed("_at", "_probe_at")
+    )
+    steps = F.array(
+        F.struct(F.lit(-1).alias("weight"), F.col("old").alias("row")),
+        F.struct(F.lit(1).alias("weight"), F.col("new").alias("row")),
+    )
+    columns = [c for c in facts.columns if c != fact_time]
+    names = joins.star_names(columns, ["id", *VALUE_COLUMNS])
+    return (
+        probed.join(changed, (F.col(fact_key) == F.col("_fact")) & (F.col("_at") == F.col("_probe_at")))
+        .select(*columns, F.explode(steps).alias("_step"))
+        .where("_step.row is not null")
+        .select(
+            "_step.weight",
+            *columns,
+            *[F.col(f"_step.row.{c}").alias(name) for c, name in zip(["id", *VALUE_COLUMNS], names)],
+        )
+    )
+
+
 LATERAL_LOOKUP_SQL = """
 SELECT f.*, d.id AS {id_name}, d.data_string, d.create_time AS {create_name}, d.update_time AS {update_name}
 FROM {facts} f, LATERAL (SELECT * FROM {dimension} WHERE {dimension}.id = f.{fact_key}) d

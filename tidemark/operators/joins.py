@@ -109,6 +109,23 @@ def _unmatched(
     return side.join(other, (F.col(key) == F.col(other_key)) & condition, "left_anti")
 
 
+def time_of(df: DataFrame, name: str) -> Column:
+    """The named time column as a timestamp; a text time is read strictly as UTC."""
+    return times.strict_timestamp(F.col(name)) if dict(df.dtypes)[name] == "string" else F.col(name)
+
+
+def spread(left: DataFrame, right: DataFrame, parts: int) -> tuple[DataFrame, DataFrame]:
+    """Deal the left rows over ``parts`` and repeat the right rows in each of them.
+
+    Joined where ``_part = _right_part``, the pairs are the same, but the left rows of
+    a hot key are kept in several state partitions of a stream join. The right side's
+    state grows ``parts`` times.
+    """
+    part = F.pmod(F.xxhash64(*left.columns), F.lit(parts).cast("long"))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long")))
+    return left.withColumn("_part", part), right.withColumn("_right_part", every)
+
+
 def interval_condition(
     left_time: Column,
     right_time: Column,
@@ -143,12 +160,8 @@ def interval_join(
     rkey = _key_name(left, right, right_key)
     rtime = _key_name(left, right, right_time)
 
-    def as_time(df: DataFrame, name: str) -> Column:
-        col = F.col(name)
-        return times.strict_timestamp(col) if dict(df.dtypes)[name] == "string" else col
-
     on = (F.col(left_key) == F.col(rkey)) & interval_condition(
-        as_time(left, left_time), as_time(renamed, rtime), lower_seconds, upper_seconds
+        time_of(left, left_time), time_of(renamed, rtime), lower_seconds, upper_seconds
     )
     return left.join(renamed, on, "inner")
 

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import envelope, rules, times
 from tidemark.operators import changelog as changes_op
-from tidemark.operators import dimension, entities, joins, watermark
+from tidemark.operators import as_of, dimension, entities, joins, watermark
 from tidemark.sources import offsets, topics
-from tidemark.session import materialize
+from tidemark.session import materialize, run_dir
 from tidemark.sources.dimension import read_declared
 
 DETAIL_TOPICS = " retail.sales_order_detail , retail.sales_order_detail.resync"
@@ -58,9 +58,11 @@ def envelope_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def envelope_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Invalid records of the three logs with a reason, kept aside instead of failing."""
-    parts = [envelope.quarantine(log(spark, tables_dir, name)) for name in ("detail_log", "order_log", "version_log")]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    """Invalid records of the three logs with a reason, written to a side folder and read back."""
+    folder = run_dir(spark, "quarantine")
+    for name in ("detail_log", "order_log", "version_log"):
+        envelope.quarantine(log(spark, tables_dir, name)).write.mode("append").parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def row_image(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -205,6 +207,13 @@ def interval_join(spark: SparkSession, tables_dir: str, lower_seconds: int = 240
     )
 
 
+def detail_order_as_of_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each detail with the order image in force at the detail's update time."""
+    d = materialize(details(spark, tables_dir))
+    o = materialize(orders(spark, tables_dir, keep=ARRIVAL_ORDER))
+    return as_of.as_of_join(d, o, *JOIN_KEY, "update_time", "update_time", ties=ARRIVAL_ORDER)
+
+
 def dimension_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Details enriched with the data-version dimension as read at start."""
     return joins.dimension_join(details(spark, tables_dir), version_snapshot(spark, tables_dir), *DIMENSION_KEY)
@@ -232,13 +241,31 @@ def group_offset_resume(
     return offsets.resume_from_commits(records, commits, group, topic_list)
 
 
+def group_start_offsets(
+    spark: SparkSession, tables_dir: str, group: str = RESUME_GROUP, topic_list: str = RESUME_TOPICS
+) -> DataFrame:
+    """Where the consumer group starts on every partition, and its backlog there."""
+    records = log(spark, tables_dir, "order_log").unionByName(log(spark, tables_dir, "detail_log"))
+    commits = spark.read.parquet(table_path(tables_dir, "group_offsets"))
+    return offsets.group_backlog(records, commits, group, topic_list)
+
+
 # Changelogs ------------------------------------------------------------------------
 
 
+def _by_arrival_hour(rows: DataFrame) -> DataFrame:
+    return materialize(rows.withColumn("_arrival", times.hour_of(F.col("timestamp"))).drop("timestamp"))
+
+
 def _hourly_changelog(spark: SparkSession, tables_dir: str, how: str) -> DataFrame:
-    d = details(spark, tables_dir, keep=["timestamp"]).withColumn("_arrival", times.hour_of(F.col("timestamp"))).drop("timestamp")
-    o = orders(spark, tables_dir, keep=["timestamp"]).withColumn("_arrival", times.hour_of(F.col("timestamp"))).drop("timestamp")
-    return changes_op.changelog(materialize(d), materialize(o), *JOIN_KEY, "_arrival", "_arrival", how)
+    d, o = (_by_arrival_hour(read(spark, tables_dir, keep=["timestamp"])) for read in (details, orders))
+    return changes_op.changelog(d, o, *JOIN_KEY, "_arrival", "_arrival", how)
+
+
+def detail_order_interval_changelog(spark: SparkSession, tables_dir: str, delay_seconds: float = 1.0) -> DataFrame:
+    """The interval join's pairs by hour of arrival, marking those that a watermark gives up."""
+    d, o = (_by_arrival_hour(read(spark, tables_dir, keep=["timestamp"])) for read in (details, orders))
+    return changes_op.interval_changelog(d, o, *JOIN_KEY, "update_time", "update_time", "_arrival", delay_seconds)
 
 
 def full_join_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -289,6 +316,28 @@ def lateral_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _lookup(spark, tables_dir, dimension.TEN_SECONDS_MICROS)
 
 
+def dimension_correction_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What brings the rows of :func:`lookup_join` up to date after the dimension has changed."""
+    return dimension.corrections(
+        materialize(details(spark, tables_dir, keep=["timestamp"]).withColumnRenamed("timestamp", "_processed_at")),
+        "data_version",
+        "_processed_at",
+        version_snapshot(spark, tables_dir),
+        materialize(version_changes(spark, tables_dir)),
+        dimension.TEN_MINUTES_MICROS,
+    )
+
+
+def dimension_refresh_job(
+    spark: SparkSession, tables_dir: str, period_micros: int = dimension.TEN_MINUTES_MICROS
+) -> DataFrame:
+    """Save every version of the dimension that a read once per cache period shows."""
+    folder = run_dir(spark, "dimension-versions")
+    snapshot, changes = version_snapshot(spark, tables_dir), version_changes(spark, tables_dir)
+    dimension.versions(snapshot, changes, period_micros).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 # Event time ------------------------------------------------------------------------------
 
 

@@ -46,6 +46,27 @@ def resume_from_commits(
     return topic_source.distinct_records(joined.select(*topic_source.LOG_COLUMNS))
 
 
+def group_backlog(records: DataFrame, commits: DataFrame, group: str, topics: str | Iterable[str]) -> DataFrame:
+    """Where a group starts on each partition that has records, and how many await it.
+
+    ``start_offset`` is the group's commit, or -1 (the latest offset) without one;
+    ``end_offset`` follows the last record; ``backlog`` counts the distinct records
+    from the start on, none where there is no commit.
+    """
+    listed = topic_source.subscribed(records, topics).select(*topic_source.COORDINATES).distinct()
+    committed = F.broadcast(committed_offsets(commits, group))
+    waiting = F.coalesce(F.col("offset") >= F.col("committed_offset"), F.lit(False))
+    return (
+        listed.join(committed, ["topic", "partition"], "left")
+        .groupBy("topic", "partition")
+        .agg(
+            F.coalesce(F.max("committed_offset"), F.lit(-1).cast("long")).alias("start_offset"),
+            (F.max("offset") + 1).alias("end_offset"),
+            F.count_if(waiting).alias("backlog"),
+        )
+    )
+
+
 def starting_offsets_json(
     commits: DataFrame, group: str, topics: str | Iterable[str], partitions: dict[str, Iterable[int]]
 ) -> str:
