@@ -107,7 +107,15 @@ def order_detail_join_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def checkpointed_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The inner join stopped after its first micro-batch and resumed from its checkpoint."""
-    return order_detail_join_job(spark, tables_dir)
+    run = StreamRun(spark, tables_dir, "checkpointed-resume")
+    for table in ("detail_log", "order_log"):
+        run.land(table)
+    joined = jobs.order_detail_join(run.details(), run.orders())
+    jobs.stop_after_first_batch(
+        sinks.append_to_folder(joined, run.path("out"), run.path("checkpoint/out"), available_now=False)
+    )
+    run.append(jobs.order_detail_join(run.details(), run.orders()))
+    return run.read()
 
 
 def _outer_stream(spark: SparkSession, tables_dir: str, how: str, resumed: bool = False) -> DataFrame:
@@ -133,17 +141,19 @@ def full_join_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _outer_stream(spark, tables_dir, joins.FULL)
 
 
-def order_detail_outer_join_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The full outer join job, resumed, returned as its folded changelog."""
-    return _outer_stream(spark, tables_dir, joins.FULL, resumed=True)
+def order_detail_outer_join_job(spark: SparkSession, tables_dir: str, how: str = joins.FULL) -> DataFrame:
+    """The outer join job (``left``, ``right`` or ``full``), resumed, returned as its folded changelog."""
+    return _outer_stream(spark, tables_dir, how, resumed=True)
 
 
-def _interval_stream(spark: SparkSession, tables_dir: str, name: str, watermark_delay: str | None) -> DataFrame:
+def _interval_stream(
+    spark: SparkSession, tables_dir: str, name: str, watermark_delay: str | None, lower: int = 240, upper: int = 240
+) -> DataFrame:
     run = StreamRun(spark, tables_dir, name)
     _landed(
         run,
         ["detail_log", "order_log"],
-        lambda: run.append(jobs.interval_join(run.details(), run.orders(), watermark_delay=watermark_delay)),
+        lambda: run.append(jobs.interval_join(run.details(), run.orders(), lower, upper, watermark_delay)),
     )
     return run.read()
 
@@ -153,8 +163,17 @@ def interval_join_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _interval_stream(spark, tables_dir, "interval-join-stream", None)
 
 
-def order_detail_interval_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _interval_stream(spark, tables_dir, "order-detail-interval", None)
+def order_detail_interval_job(
+    spark: SparkSession,
+    tables_dir: str,
+    lower_seconds: int = 240,
+    upper_seconds: int = 240,
+    watermark_delay: str | None = None,
+) -> DataFrame:
+    """The interval join job; a watermark delay bounds its state and gives up later rows."""
+    return _interval_stream(
+        spark, tables_dir, "order-detail-interval", watermark_delay, lower_seconds, upper_seconds
+    )
 
 
 def interval_join_watermarked(spark: SparkSession, tables_dir: str) -> DataFrame:

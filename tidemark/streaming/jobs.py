@@ -11,6 +11,7 @@ join matches rows however late they arrive, which a watermark would break.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,8 @@ from tidemark.streaming import outer, sinks
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 JOIN_KEY = ("sales_order_id", "id")
 DIMENSION_KEY = ("data_version", "id")
+# State partitions over which the details of one order are dealt; orders are kept in each.
+HOT_KEY_PARTS = 4
 
 
 def job_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
@@ -51,8 +54,14 @@ def typed_stream(records: DataFrame, entity: entities.Entity, mode: str = rules.
 def order_detail_join(details: DataFrame, orders: DataFrame, how: str = joins.INNER) -> DataFrame:
     """The detail-order join of two typed streams; inner joins append, outer ones give a changelog."""
     if how == joins.INNER:
-        return joins.equi_join(details, orders, *JOIN_KEY, how=joins.INNER)
-    return outer.outer_join_changelog(details, orders, *JOIN_KEY, how=how)
+        dealt, repeated = joins.spread(details, orders, HOT_KEY_PARTS)
+        return _same_part(joins.equi_join(dealt, repeated, *JOIN_KEY))
+    return outer.outer_join_changelog(details, orders, *JOIN_KEY, how=how, parts=HOT_KEY_PARTS)
+
+
+def _same_part(pairs: DataFrame) -> DataFrame:
+    """Complete a join of spread inputs; Spark makes the filter part of the join key."""
+    return pairs.where("_part = _right_part").drop("_part", "_right_part")
 
 
 def interval_join(
@@ -69,7 +78,10 @@ def interval_join(
     bounds state and gives up rows that arrive too late.
     """
     if not watermark_delay:
-        return joins.interval_join(details, orders, *JOIN_KEY, "update_time", "update_time", lower_seconds, upper_seconds)
+        dealt, repeated = joins.spread(details, orders, HOT_KEY_PARTS)
+        return _same_part(
+            joins.interval_join(dealt, repeated, *JOIN_KEY, "update_time", "update_time", lower_seconds, upper_seconds)
+        )
     d = details.withColumn("_d_event", F.col("update_time")).withWatermark("_d_event", watermark_delay)
     o = orders.withColumn("_o_event", times.strict_timestamp(F.col("update_time"))).withWatermark(
         "_o_event", watermark_delay
@@ -88,6 +100,15 @@ def enrich_with_snapshot(facts: DataFrame, snapshot: DataFrame, fact_key: str =
     return joins.dimension_join(facts, snapshot, fact_key, DIMENSION_KEY[1])
 
 
+def stop_after_first_batch(query: StreamingQuery) -> None:
+    """Stop a running query once it has finished a micro-batch, raising its error if it failed."""
+    while query.isActive and query.lastProgress is None:
+        time.sleep(0.05)
+    query.stop()
+    if query.exception() is not None:
+        raise RuntimeError(f"streaming query failed: {query.exception()}")
+
+
 def run(query: StreamingQuery, timeout_seconds: float | None = None) -> StreamingQuery:
     """Wait for an available-now query to finish, raising its error if it failed."""
     query.awaitTermination(timeout_seconds)
