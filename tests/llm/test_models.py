@@ -64,6 +64,16 @@ def test_main_text_of_odd_pages(spark):
     assert found[1:3] == ["", ""]
 
 
+def test_head_without_end_tag():
+    head = "<html><head><meta charset=utf-8><title>Tab</title><noscript><p>Off</p></noscript><style>p {}</style>\n"
+    text = "<article><h1>Title</h1><p>First</article>"
+    assert [text for _, text in page_blocks(f"{head}<body>{text}")] == ["Title", "First"]
+    assert page_blocks(f"{head}<body>{text}") == page_blocks(f"{head}</head><body>{text}</body></html>")
+    assert page_blocks(head + text) == page_blocks(f"{head}</head>{text}")
+    assert [text for _, text in page_blocks(head + "Bare <b>text</b>")] == ["Bare text"]
+    assert trained_labeller().extract([f"{head}<body>{text}"]) == ["Title\nFirst"]
+
+
 def test_vector_links_equal_brute_force(spark):
     random, rows = np.random.default_rng(2), []
     centres = random.normal(size=(30, 32))

@@ -14,6 +14,8 @@ INLINE = frozenset(
 # Elements without an end tag, and elements whose text is never shown.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HIDDEN = frozenset("head noscript script style template title".split())
+# What can stand in a head. Anything else ends it, as its end tag may be left out.
+IN_HEAD = frozenset("base head link meta noframes noscript script style template title".split())
 # Elements that end when the same kind, or one beside it, begins.
 CLOSED_BY = {
     "p": ("p",), "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "option": ("option",),
@@ -39,7 +41,13 @@ class _Blocks(HTMLParser):
         self.hidden -= sum(tag in HIDDEN for tag, _ in self.open[at:])
         del self.open[at:]
 
+    def _end_head(self) -> None:
+        if self.open and self.open[-1][0] == "head":
+            self._pop(len(self.open) - 1)
+
     def handle_starttag(self, tag, attributes):
+        if tag not in IN_HEAD:
+            self._end_head()
         if tag not in INLINE:
             self._end_block()
             ends = CLOSED_BY.get(tag, ())
@@ -72,6 +80,8 @@ class _Blocks(HTMLParser):
         self._pop(at)
 
     def handle_data(self, data):
+        if data.strip():
+            self._end_head()
         if not self.hidden:
             self.text.append(data)
 
