@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import byte_bpe, exact_dedup, packing, shards, simhash, token_store, vector_links
 from tidemark.llm.labels import held_out
-from tidemark.llm.main_text import main_text
+from tidemark.llm.main_text import main_text, sample_texts
 from tidemark.llm.quality import fit_quality, quality_score
 from tidemark.llm.toxicity import fit_toxicity, toxicity_scores
 from tidemark.session import run_dir
@@ -95,7 +95,8 @@ def linked_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def extracted_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page."""
-    pages = table(spark, tables_dir, "pages").select("page_id", "url", main_text("html").alias("text"))
+    texts = sample_texts(table(spark, tables_dir, "documents"))
+    pages = table(spark, tables_dir, "pages").select("page_id", "url", main_text("html", texts).alias("text"))
     return pages.withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -1,4 +1,4 @@
-"""Labelled documents for training, with a fixed fifth held out."""
+"""Documents for training: samples, and labelled ones with a fixed fifth held out."""
 
 from __future__ import annotations
 
@@ -24,3 +24,11 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, values:
         .limit(rows)
     )
     return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
+
+
+def hashed_sample(documents: DataFrame, rows: int, *columns: str) -> DataFrame:
+    """About ``rows`` rows from all over a table, chosen by the hash of ``columns``."""
+    count = documents.count()
+    if count <= rows:
+        return documents
+    return documents.where(F.xxhash64(*columns) < F.lit(rows * 2**64 // count - 2**63))

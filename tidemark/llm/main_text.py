@@ -1,36 +1,64 @@
 """Main text of web pages by a recurrent labeller of text blocks.
 
 A page is read as the sequence of its text blocks. A bidirectional LSTM sees for each
-block its tag path and its hashed words and, through its state, everything before and
-after it; it then labels the block as main text or not. It is plain numpy and is
-trained on made-up pages in many layouts, whose main text is known.
+block its tag path and its words and, through its state, everything before and after
+it; it then labels the block as main text or not. Names in the path and words have
+learnt vectors, found by their hash. It is plain numpy and is trained on made-up pages
+in many layouts, whose main text is known and can be taken from given texts.
 """
 
 from __future__ import annotations
 
 import functools
+import itertools
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.labels import hashed_sample
 from tidemark.llm.page_blocks import made_up_page, page_blocks
 
-PATH_SIZE, WORD_SIZE, STATE = 256, 16, 16
+# Hashed names and words, the length of their vectors, and the length of a state.
+BUCKETS, VECTOR, STATE = 1 << 15, 16, 16
+# The summed vectors of a block's path, the mean one of its words, and its length.
+INPUTS = 2 * VECTOR + 1
+# Names and words that are rarer in training stay unknown, with zeros as their vector.
+LEAST_SEEN = 10
 # Blocks that go through the network at once, padding included.
 _AT_ONCE = 1 << 15
 
 
-def block_vector(path: tuple[str, ...], text: str) -> np.ndarray:
-    """Which names occur in the tag path, and how often the hashed words occur in the text."""
-    vector = np.zeros(PATH_SIZE + WORD_SIZE, np.float32)
-    vector[[zlib.crc32(name.encode()) % PATH_SIZE for name in path]] = 1
-    counts = np.bincount([zlib.crc32(word.encode()) % WORD_SIZE for word in text.split()], minlength=WORD_SIZE)
-    vector[PATH_SIZE:] = np.log1p(counts) / 4
-    return vector
+@functools.lru_cache(maxsize=1 << 16)
+def _bucket(word: str) -> int:
+    """The hash of a word without regard to case and the punctuation around it."""
+    return zlib.crc32((word.lower().strip(".,;:!?()[]\"'") or word).encode(errors="replace")) % BUCKETS
+
+
+@functools.lru_cache(maxsize=1 << 14)
+def _path_buckets(path: tuple[str, ...]) -> tuple[int, ...]:
+    return tuple({zlib.crc32(b"<" + name.encode(errors="replace")) % BUCKETS for name in path})
+
+
+class Page:
+    """The hashed path names and words of a page's blocks, one block after the other."""
+
+    def __init__(self, blocks: list[tuple[tuple[str, ...], str]]):
+        names = [_path_buckets(path) or (0,) for path, _ in blocks]
+        words = [list(map(_bucket, text.split())) for _, text in blocks]
+        self.names, self.words = (np.fromiter(itertools.chain(*one), np.int64) for one in (names, words))
+        self.n_names, self.n_words = (np.fromiter(map(len, one), np.int64) for one in (names, words))
+
+    def __len__(self) -> int:
+        return len(self.n_words)
+
+
+def _sums(vectors: np.ndarray, items: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The summed vectors of each block's items; no block is without any."""
+    return np.add.reduceat(vectors[items], np.cumsum(counts) - counts, axis=0)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -63,7 +91,7 @@ class Lstm:
         return states, kept
 
     def backward(self, x: np.ndarray, kept: list, blame: np.ndarray) -> list[np.ndarray]:
-        """Gradients of weights, recurrent weights and bias from those of all states."""
+        """Gradients of weights, recurrent weights, bias and inputs from those of all states."""
         sums = np.zeros((*x.shape[:2], 4 * STATE), np.float32)
         recurrent = np.zeros_like(self.recurrent)
         d_state = d_memory = np.zeros_like(blame[0])
@@ -80,7 +108,7 @@ class Lstm:
             d_state = np.where(on, sums[step] @ self.recurrent.T, d_state)
             d_memory = np.where(on, inner * forget, d_memory)
         flat = sums.reshape(-1, sums.shape[2])
-        return [x.reshape(len(flat), -1).T @ flat, recurrent, flat.sum(axis=0)]
+        return [x.reshape(len(flat), -1).T @ flat, recurrent, flat.sum(axis=0), sums @ self.weights.T]
 
 
 class BlockLabeller:
@@ -88,34 +116,43 @@ class BlockLabeller:
 
     def __init__(self, seed: int = 3):
         random = np.random.default_rng(seed)
-        self.ways = [Lstm(random, PATH_SIZE + WORD_SIZE) for _ in range(2)]
+        self.vectors = np.zeros((BUCKETS, VECTOR), np.float32)
+        self.ways = [Lstm(random, INPUTS) for _ in range(2)]
         self.output = random.normal(0, 0.1, 2 * STATE).astype(np.float32)
         self.offset = np.zeros(1, np.float32)
 
-    def _run(self, pages: list[np.ndarray]) -> tuple:
+    def _run(self, pages: list[Page]) -> tuple:
         longest = max(map(len, pages))
-        x = np.zeros((longest, len(pages), PATH_SIZE + WORD_SIZE), np.float32)
+        x = np.zeros((longest, len(pages), INPUTS), np.float32)
         real = np.zeros((longest, len(pages)), bool)
         for number, page in enumerate(pages):
-            x[: len(page), number], real[: len(page), number] = page, True
+            seen, real[: len(page), number] = x[: len(page), number], True
+            seen[:, :VECTOR] = _sums(self.vectors, page.names, page.n_names)
+            seen[:, VECTOR:-1] = _sums(self.vectors, page.words, page.n_words) / page.n_words[:, None]
+            seen[:, -1] = np.log1p(page.n_words) / 4
         ahead, kept = self.ways[0].forward(x, real)
         back, kept_back = self.ways[1].forward(x[::-1], real[::-1])
         states = np.concatenate([ahead, back[::-1]], axis=2)
         return _sigmoid(states @ self.output + self.offset), (x, real, states, kept, kept_back)
 
-    def fit(self, pages: int = 1500, epochs: int = 8, batch: int = 25, rate: float = 0.01) -> BlockLabeller:
-        """Train by gradient descent (Adam) on made-up pages."""
+    def fit(
+        self, texts: Sequence[str] = (), pages: int = 2500, epochs: int = 5, batch: int = 25, rate: float = 0.01
+    ) -> BlockLabeller:
+        """Train by gradient descent (Adam) on made-up pages with passages of ``texts``."""
         random = np.random.default_rng(11)
-        made = [made_up_page(random) for _ in range(pages)]
-        vectors = [np.array([block_vector(*block) for block in page_blocks(html)]) for html, _ in made]
-        parts = [*(part for way in self.ways for part in (way.weights, way.recurrent, way.bias)), self.output, self.offset]
+        made = [made_up_page(random, texts) for _ in range(pages)]
+        hashed = [Page(page_blocks(html)) for html, _ in made]
+        seen = np.bincount(np.concatenate([items for page in hashed for items in (page.names, page.words)]), minlength=BUCKETS)
+        rare = seen < LEAST_SEEN
+        parts = [*(part for way in self.ways for part in (way.weights, way.recurrent, way.bias)), self.output, self.offset, self.vectors]
         moments = [(np.zeros_like(part), np.zeros_like(part)) for part in parts]
         turn = 0
         for epoch in range(epochs):
             order = random.permutation(pages)
             for start in range(0, pages, batch):
                 chosen, turn = order[start : start + batch], turn + 1
-                steps = self._gradients([vectors[i] for i in chosen], [made[i][1] for i in chosen])
+                steps = self._gradients([hashed[i] for i in chosen], [made[i][1] for i in chosen])
+                steps[-1][rare] = 0
                 for part, step, (mean, square) in zip(parts, steps, moments):
                     mean += 0.1 * (step - mean)
                     square += 0.01 * (step * step - square)
@@ -123,22 +160,33 @@ class BlockLabeller:
                     part -= rate * (1 - epoch / epochs) * mean / (1 - 0.9**turn) / size
         return self
 
-    def _gradients(self, pages: list[np.ndarray], marks: list[list[bool]]) -> list[np.ndarray]:
+    def _gradients(self, pages: list[Page], marks: list[list[bool]]) -> list[np.ndarray]:
         chance, (x, real, states, kept, kept_back) = self._run(pages)
         wanted = np.zeros_like(chance)
         for number, one in enumerate(marks):
             wanted[: len(one), number] = one
         wrong = ((chance - wanted) * real / real.sum()).astype(np.float32)
         ahead, back = np.split(wrong[:, :, None] * self.output, 2, axis=2)
+        *first, inputs = self.ways[0].backward(x, kept, ahead)
+        *second, inputs_back = self.ways[1].backward(x[::-1], kept_back, back[::-1])
+        inputs = inputs + inputs_back[::-1]
+        items, blame = [], []
+        for number, page in enumerate(pages):
+            seen = inputs[: len(page), number]
+            items += [page.names, page.words]
+            blame.append(np.repeat(seen[:, :VECTOR], page.n_names, axis=0))
+            blame.append(np.repeat(seen[:, VECTOR:-1] / page.n_words[:, None], page.n_words, axis=0))
+        items, blame = np.concatenate(items), np.concatenate(blame)
         return [
-            *self.ways[0].backward(x, kept, ahead),
-            *self.ways[1].backward(x[::-1], kept_back, back[::-1]),
+            *first,
+            *second,
             np.einsum("tps,tp->s", states, wrong),
             wrong.sum(keepdims=True)[0],
+            np.stack([np.bincount(items, one, BUCKETS) for one in blame.T], axis=1).astype(np.float32),
         ]
 
-    def label(self, pages: list[np.ndarray]) -> list[np.ndarray]:
-        """For each page's block vectors, which blocks are main text."""
+    def label(self, pages: list[Page]) -> list[np.ndarray]:
+        """For each page, which of its blocks are main text."""
         found: list = [np.zeros(0, bool)] * len(pages)
         waiting: list[int] = []
         # Pages of like length go together, so that little is padded.
@@ -151,7 +199,7 @@ class BlockLabeller:
             self._label(pages, waiting, found)
         return found
 
-    def _label(self, pages: list[np.ndarray], numbers: list[int], found: list) -> None:
+    def _label(self, pages: list[Page], numbers: list[int], found: list) -> None:
         chance, _ = self._run([pages[i] for i in numbers])
         for column, i in enumerate(numbers):
             found[i] = chance[: len(pages[i]), column] >= 0.5
@@ -159,19 +207,33 @@ class BlockLabeller:
     def extract(self, pages: list[str | None]) -> list[str]:
         """The main text of each whole page: its blocks in order, one to a line."""
         blocks = [page_blocks(html) for html in pages]
-        labels = self.label([np.array([block_vector(*one) for one in page]) for page in blocks])
+        labels = self.label([Page(page) for page in blocks])
         return ["\n".join(text for (_, text), main in zip(page, marks) if main) for page, marks in zip(blocks, labels)]
 
 
 @functools.lru_cache(maxsize=1)
-def trained_labeller() -> BlockLabeller:
-    """The labeller after its training, which does not depend on any table."""
-    return BlockLabeller().fit()
+def _trained(texts: tuple[str, ...]) -> BlockLabeller:
+    return BlockLabeller().fit(texts)
+
+
+def trained_labeller(texts: tuple[str, ...] = ()) -> BlockLabeller:
+    """The labeller after its training on made-up pages with passages of ``texts``."""
+    return _trained(texts)
+
+
+def sample_texts(documents: DataFrame, rows: int = 1000, key: str = "doc_id", text: str = "text") -> tuple[str, ...]:
+    """Beginnings of texts to train on, chosen by hash from the whole table."""
+    some = hashed_sample(documents, rows, key, text).select(F.substring(text, 1, 2000)).collect()
+    return tuple(sorted(row[0] for row in some if row[0] and row[0].split()))
+
 
+def main_text(html: str = "html", texts: tuple[str, ...] = ()) -> Column:
+    """The main text of a column of pages; null, empty and textless pages give an empty text.
 
-def main_text(html: str = "html") -> Column:
-    """The main text of a column of pages; null, empty and textless pages give an empty text."""
-    labeller = trained_labeller()
+    ``texts`` are samples of ordinary prose in the languages of the pages. They teach the
+    labeller to tell prose from notices, adverts and comments by their words.
+    """
+    labeller = trained_labeller(texts)
 
     @F.pandas_udf("string")
     def extract(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from html import escape
 from html.parser import HTMLParser
 
 import numpy as np
@@ -118,6 +120,57 @@ _INSIDE = ("advert", "side", "notice", "form")
 _LINES = """home about contact login register search menu subscribe newsletter cookies accept privacy
     terms copyright reserved share tweet comment reply comments related read more advertisement
     sponsored follow next previous""".split()
+# Lines that only their wording sets apart from an article.
+_NOTICES = """We use cookies to improve your experience on this website
+By continuing to browse this site you agree to our use of cookies
+Accept all cookies or manage your cookie settings and preferences
+Read our privacy policy and terms of service for more information
+Your privacy is important to us and you can withdraw consent at any time
+Our partners store and access data on your device for personalised ads
+Sign up for our free newsletter and get the latest news in your inbox
+Subscribe now for unlimited access and cancel anytime
+Enter your email address to receive weekly updates and special offers
+You can unsubscribe at any time by clicking the link in our emails
+Already a subscriber? Log in to your account to continue reading
+Create a free account or sign in to save this page
+Thank you for signing up, please check your inbox to confirm
+Advertisement, story continues below
+This content is sponsored, paid for by our advertising partner
+Buy now and save 50% with free shipping on all orders today only
+Shop the best deals, limited time offer, click here to order online
+Download our free app on the App Store and Google Play
+We may earn a commission if you buy through links on our site
+Please disable your ad blocker to support us
+Share this article on Facebook, Twitter, LinkedIn, WhatsApp or by email
+Follow us on Instagram and like our page on Facebook
+Click to share, print or copy link
+Related articles you may also like
+Read more: most popular stories and recommended for you
+See also our latest posts, top stories and trending now
+Posted by admin in News, tagged with tips, 12 comments, leave a comment
+Great post, thanks for sharing!
+I totally agree with you, lol, nice article
+Thanks for this, very helpful, keep up the good work
+Reply, report comment, 3 hours ago, 5 likes
+Log in to leave a comment, your email address will not be published
+Required fields are marked, save my name and email in this browser
+No part of this site may be reproduced without written permission of the publisher
+Contact us, about us, help, careers, advertise with us, site map
+Skip to main content, back to top, next page, previous page
+Loading, please wait, please enable JavaScript to view this page
+Wir verwenden Cookies, um unsere Website zu verbessern, alle akzeptieren
+Jetzt Newsletter abonnieren und keine Angebote verpassen
+Anzeige, jetzt kaufen, Datenschutz, Impressum
+Kommentar schreiben, antworten, Artikel teilen, mehr zum Thema
+Nous utilisons des cookies pour améliorer votre expérience, tout accepter
+Inscrivez-vous à notre newsletter, abonnez-vous maintenant
+Publicité, acheter, mentions légales
+Laisser un commentaire, répondre, partager cet article, lire aussi
+Utilizamos cookies para mejorar su experiencia, aceptar todas
+Suscríbete a nuestro boletín y recibe las últimas noticias
+Publicidad, comprar ahora, aviso legal
+Deja un comentario, responder, compartir este artículo, leer más""".splitlines()
+_NOTICE_WORDS = " ".join(_NOTICES).split()
 
 
 def _around(element: str, inner: str) -> str:
@@ -126,17 +179,50 @@ def _around(element: str, inner: str) -> str:
     return f"<{tag}{kind}>{inner}</{tag}>"
 
 
-def made_up_page(random: np.random.Generator) -> tuple[str, list[bool]]:
-    """A page in a random layout, and for each of its blocks whether it is main text."""
+def made_up_page(random: np.random.Generator, texts: Sequence[str] = ()) -> tuple[str, list[bool]]:
+    """A page in a random layout, and for each of its blocks whether it is main text.
+
+    Most pages hold passages of ``texts``, the others words of random letters. Some
+    have names of classes that say nothing, and notices that look like the article.
+    """
     marks: list[bool] = []
+    quoted = len(texts) > 0 and random.random() < 0.7
+    nameless = random.random() < 0.3
+
+    def letters(count: int) -> list[str]:
+        return ["".join(chr(97 + one) for one in random.integers(0, 26, n)) for n in random.integers(2, 9, count)]
+
+    def words(low: int, high: int, main: bool = False) -> str:
+        count = int(random.integers(low, high))
+        if quoted:
+            text = texts[random.integers(len(texts))]
+            if main and random.random() < 0.3:
+                # A whole line, as texts have short and formal ones too.
+                rows = [row for row in text.splitlines() if row.split()]
+                return escape(rows[random.integers(len(rows))])
+            known = text.split()
+            start = random.integers(max(1, len(known) - count + 1))
+            found = known[start : start + count]
+        else:
+            found = letters(count)
+        # Articles use the words of notices too, but fewer of them.
+        if random.random() < 0.5:
+            found = [str(random.choice(_NOTICE_WORDS)) if random.random() < 0.1 else word for word in found]
+        return escape(" ".join(found))
+
+    def notice() -> str:
+        line = " ".join(_NOTICES[i] for i in random.integers(0, len(_NOTICES), random.integers(1, 3))).split()
+        start = random.integers(0, max(1, len(line) - 4))
+        return escape(" ".join(line[start : start + random.integers(4, 25)]))
 
-    def words(low: int, high: int) -> str:
-        lengths = random.integers(2, 9, random.integers(low, high))
-        return " ".join("".join(chr(97 + letter) for letter in random.integers(0, 26, n)) for n in lengths)
+    def around(element: str, inner: str) -> str:
+        if nameless:
+            element = f"{random.choice(['div', 'section', 'div'])}.{letters(1)[0]}"
+        return _around(element, inner)
 
     def lines(main: bool, tag: str, count: int, low: int, high: int) -> str:
         marks.extend([main] * count)
-        inner = [words(low, high) for _ in range(count)]
+        inner = [notice() if not main and (nameless or random.random() < 0.3) else words(low, high, main) for _ in range(count)]
         if not main and random.random() < 0.5:
             inner = [str(random.choice(_LINES)) + " " + line for line in inner]
         if not main and random.random() < 0.5:
@@ -151,17 +237,20 @@ def made_up_page(random: np.random.Generator) -> tuple[str, list[bool]]:
             inner = lines(False, "p", random.integers(1, 7), 3, 60)
         elif random.random() < 0.4:
             marks.append(False)
-            inner = words(1, 30)
+            inner = notice() if nameless else words(1, 30)
         else:
             inner = lines(False, str(random.choice(["p", "div", "li", "h3"])), random.integers(1, 4), 1, 30)
-        return _around(element, inner)
+        return around(element, inner)
 
     def article() -> str:
         parts = [lines(True, "h1", 1, 2, 12)] if random.random() < 0.8 else []
         for _ in range(random.integers(1, 10)):
             draw = random.random()
-            if draw < 0.7:
-                parts.append(lines(True, "p", 1, 1, 90))
+            if draw < 0.62:
+                parts.append(lines(True, "p", 1, 1, 90 if random.random() < 0.8 else 4))
+            elif draw < 0.7:
+                marks.append(False)
+                parts.append(f"<p>{notice()}</p>")
             elif draw < 0.8:
                 parts.append(f"<ul>{lines(True, 'li', random.integers(2, 6), 1, 20)}</ul>")
             elif draw < 0.9:
@@ -172,7 +261,7 @@ def made_up_page(random: np.random.Generator) -> tuple[str, list[bool]]:
                 parts.append(apart(str(random.choice(_INSIDE))))
         if random.random() < 0.1:
             parts.append(apart("comments"))
-        return _around(str(random.choice(_MAIN)), "".join(parts))
+        return around(str(random.choice(_MAIN)), "".join(parts))
 
     before = [apart(kind) for kind in ("top", "nav", "notice", "advert", "side", "form") if random.random() < 0.45]
     body = "".join(before) + article()
