@@ -10,6 +10,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tidemark.llm import byte_bpe, exact_dedup, packing, shards, simhash, token_store
@@ -128,6 +129,17 @@ def test_stored_tokens_come_back_in_order(spark, documents, empty, scratch):
     assert token_store.read_tokens(spark, f"{scratch}/no-tokens").count() == 0
 
 
+def test_dictionary_fits_the_whole_table(spark):
+    first = F.concat(F.lit("the river and the old town "), F.col("id").cast("string"))
+    last = F.concat(F.lit("seven purple lanterns hang above a quiet harbour "), F.col("id").cast("string"))
+    documents = spark.range(3000).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 1500, first).otherwise(last).alias("text"))
+    dictionary = token_store.train_dictionary(documents, WORDS)
+    for words in ("river and the old town", "purple lanterns hang above a quiet"):
+        assert np.array(expected_ids(" " + words), "<u2").tobytes() in dictionary
+    assert token_store.train_dictionary(documents.limit(2), WORDS)
+    assert token_store.train_dictionary(documents.limit(0), WORDS) == b""
+
+
 def test_packed_pieces_hold_every_token_once(documents, empty):
     rows = packing.pack_documents(documents.where("doc_id is not null").dropDuplicates(["doc_id"]), WORDS, end_id=1).collect()
     pieces, sequences = defaultdict(list), defaultdict(list)

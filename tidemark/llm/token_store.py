@@ -23,11 +23,14 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.labels import hashed_sample
 from tidemark.llm.word_tokens import ID_TYPE, word_tokenizer
 
 BLOCK_BYTES = 1 << 20
 # Texts that are encoded together.
 _AT_ONCE = 200
+# What one document adds at most to the samples that the dictionary is trained on.
+SAMPLE_BYTES = 1 << 15
 
 _BLOCKS = """part int, start long, dictionary_hash string, first_key long, last_key long,
     keys array<long>, n_tokens array<long>, sizes array<long>, payload binary"""
@@ -44,19 +47,29 @@ def _unpack_ids(data: bytes) -> np.ndarray:
 
 
 def train_dictionary(
-    documents: DataFrame, tokenizer: str, text: str = "text", rows: int = 1000, size: int = 65536
+    documents: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text", rows: int = 1000, size: int = 65536
 ) -> bytes:
-    """A zstandard dictionary from the serialized ids of at most ``rows`` documents.
+    """A zstandard dictionary from the serialized ids of about ``rows`` documents of the whole table.
 
-    Too few documents to train on give an empty dictionary, which is valid too.
+    Samples that are too few or too short to train on are the dictionary themselves;
+    without any it is empty, which is valid too.
     """
-    texts = [row[0] for row in documents.select(text).limit(rows).collect()]
-    encoded = word_tokenizer(tokenizer).encode_batch(texts)
-    samples = [_pack_ids(np.frombuffer(ids, ID_TYPE)) for ids in encoded]
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = word_tokenizer(tokenizer)
+        for batch in batches:
+            for at in range(0, len(batch), _AT_ONCE):
+                encoded = words.encode_batch(batch.column(0).slice(at, _AT_ONCE).to_pylist())
+                packed = [_pack_ids(np.frombuffer(ids, ID_TYPE))[:SAMPLE_BYTES] for ids in encoded]
+                yield pa.RecordBatch.from_arrays([pa.array(packed, pa.binary())], ["ids"])
+
+    chosen = hashed_sample(documents.select(key, text), rows, key, text).select(text)
+    # Copies teach nothing new, and without them the samples stay within their bytes.
+    samples = sorted(bytes(row.ids) for row in chosen.mapInArrow(pack, "ids binary").distinct().collect())
     try:
         return zstandard.train_dictionary(size, samples).as_bytes()
     except zstandard.ZstdError:
-        return b""
+        return b"".join(samples)[:size]
 
 
 def write_tokens(
@@ -77,7 +90,7 @@ def write_tokens(
     """
     spark = documents.sparkSession
     parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    dictionary = train_dictionary(documents, tokenizer, text)
+    dictionary = train_dictionary(documents, tokenizer, key, text)
     digest = hashlib.sha256(dictionary).hexdigest()
     cuts = [at / parts for at in range(1, parts)]
     bounds = documents.select(F.percentile_approx(F.col(key).cast("long"), cuts or [0.5])).first()[0]
