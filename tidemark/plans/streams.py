@@ -21,7 +21,8 @@ from tidemark.sources import topics as topic_source
 from tidemark.sources.dimension import save_snapshot
 from tidemark.streaming import jobs, sinks
 
-FILES_PER_DUMP = 4
+# Micro-batches over which a dump, or the second half of one, arrives.
+BATCHES_PER_DUMP = 4
 
 
 class StreamRun:
@@ -32,6 +33,9 @@ class StreamRun:
         self.tables_dir = tables_dir
         self.session = jobs.job_session(spark, state_partitions)
         self.root = run_dir(spark, name)
+        # Each landing is written by as many tasks as a shuffle has, and read by several at a time.
+        self.files = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.files_per_batch = self.files
         self._middles: dict[str, object] = {}
 
     def path(self, name: str) -> str:
@@ -46,11 +50,11 @@ class StreamRun:
                 self._middles[table] = replay.median_timestamp(records)
             first, rest = replay.split_at(records, F.col("timestamp") < self._middles[table])
             records = first if part == "first" else rest
-        files = 1 if part == "first" else FILES_PER_DUMP
-        replay.land(records, self.path(f"landing/{table}"), files)
+        self.files_per_batch = self.files if part == "first" else -(-self.files // BATCHES_PER_DUMP)
+        replay.land(records, self.path(f"landing/{table}"), self.files)
 
     def records(self, table: str) -> DataFrame:
-        return topic_source.stream_log(self.session, self.path(f"landing/{table}"), max_files_per_trigger=1)
+        return topic_source.stream_log(self.session, self.path(f"landing/{table}"), max_files_per_trigger=self.files_per_batch)
 
     def details(self, **kw) -> DataFrame:
         return entities.sales_order_detail(self.records("detail_log"), **kw)
