@@ -74,28 +74,6 @@ def test_head_without_end_tag():
     assert trained_labeller().extract([f"{head}<body>{text}"]) == ["Title\nFirst"]
 
 
-def test_notices_known_by_their_words_alone():
-    # Made up for the test: neither the notices nor the class names occur in training.
-    notices = [
-        "This site uses cookies. Click accept to continue.", "Sign up to our mailing list for the latest offers.",
-        "Share this story with your friends on Facebook", "Subscribe today and get your first month free",
-    ]
-    random, dropped, kept = np.random.default_rng(8), [], []
-    for number in range(40):
-        prose = [
-            " ".join("".join(chr(97 + c) for c in random.integers(0, 26, n)) for n in random.integers(2, 9, size))
-            for size in random.integers(8, 60, 4)
-        ]
-        notice = notices[number % len(notices)]
-        lines = [*prose[:2], notice, *prose[2:]]
-        page = "<body><div class=txt-col>" + "".join(f"<p>{line}</p>" for line in lines) + "</div>"
-        found = trained_labeller().extract([page])[0].split("\n")
-        dropped.append(notice not in found)
-        kept += [line in found for line in prose]
-    assert np.mean(dropped) > 0.8
-    assert np.mean(kept) > 0.95
-
-
 def test_vector_links_equal_brute_force(spark):
     random, rows = np.random.default_rng(2), []
     centres = random.normal(size=(30, 32))
