@@ -13,7 +13,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import byte_bpe, exact_dedup, packing, shards, simhash, token_store, vector_links
+from tidemark.llm import (
+    byte_bpe, exact_dedup, packing, quality_rules, shards, simhash, source_audit, token_store, vector_links, whitening,
+)
 from tidemark.llm.labels import held_out
 from tidemark.llm.main_text import main_text
 from tidemark.llm.quality import fit_quality, quality_score
@@ -119,3 +121,25 @@ def byte_tokens(spark: SparkSession, tables_dir: str, tokenizers: str | None = N
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2(byte_bpe.decoded("ids", ranks), 256).alias("decoded_sha256"),
     )
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector's 32 leading components with a variance of 1."""
+    return whitening.whiten(table(spark, tables_dir, "embeddings"), components=32)
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each source's words are from its language's other sources, and its own words."""
+    return source_audit.compare_sources(table(spark, tables_dir, "documents"), least_docs=10, top=10)
+
+
+def ruled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's measurements and failed quality rules, and whether the policy keeps it."""
+    ledger = quality_rules.rule_ledger(table(spark, tables_dir, "documents"))
+    policies = quality_rules.POLICIES
+    return ledger.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        (~quality_rules.passes(policies["base"])).alias("base_failed"),
+        quality_rules.passes(policies["v1"]).alias("kept"),
+        "failures",
+    )
