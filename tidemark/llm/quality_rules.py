@@ -8,6 +8,8 @@ from the ledger alone, without reading any text again. All of it runs inside the
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,19 +38,29 @@ def policy_bits(policy: tuple[str, ...], rules: dict[str, str] = RULES) -> int:
     return sum(1 << list(rules).index(name) for name in policy)
 
 
-def _windows(words: str) -> Column:
-    """Hash and place of every run of five words in an array of word hashes."""
-    runs = F.transform(
-        F.sequence(F.lit(0), F.size(words) - _WINDOW),
-        lambda at: F.struct(F.xxhash64(*(F.get(words, at + n) for n in range(_WINDOW))).alias("hash"), at.alias("at")),
-    )
-    return F.when(F.size(words) >= _WINDOW, F.sort_array(runs))
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed a single time, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _runs(words: str) -> Column:
+    """The hash of every run of five words, from an array of word hashes."""
+    starts = F.sequence(F.lit(0), F.size(words) - _WINDOW)
+    run = lambda all_words: F.transform(starts, lambda at: F.xxhash64(*(F.get(all_words, at + n) for n in range(_WINDOW))))
+    return F.when(F.size(words) >= _WINDOW, _once(F.col(words), run))
 
 
-def _repeated(windows: str) -> Column:
-    """Places of the runs that occur twice or more, from runs sorted by their hash."""
-    same = lambda one, at: F.coalesce(one["hash"] == F.get(windows, at)["hash"], F.lit(False))
-    return F.array_sort(F.filter(windows, lambda one, at: same(one, at - 1) | same(one, at + 1))["at"])
+def _repeated(runs: str) -> Column:
+    """Where the runs that occur twice or more begin, in rising order; null if there are none.
+
+    Equal runs lie side by side once they are sorted. Most texts have none and need no sorting.
+    """
+    placed = F.sort_array(F.transform(runs, lambda run, at: F.struct(run.alias("run"), at.alias("at"))))
+    same = lambda one, other: F.coalesce(one["run"] == other["run"], F.lit(False))
+    beside = lambda every: F.filter(
+        every, lambda one, at: same(one, F.get(every, at - 1)) | same(one, F.get(every, at + 1))
+    )
+    return F.when(F.size(F.array_distinct(runs)) < F.size(runs), F.array_sort(_once(placed, beside)["at"]))
 
 
 def _covered(places: str) -> Column:
@@ -91,7 +103,7 @@ def rule_ledger(
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.transform("words", lambda word: F.xxhash64(word)).alias("hashes"),
     )
-    placed = hashed.withColumn("runs", _windows("hashes")).withColumn("places", _repeated("runs"))
+    placed = hashed.withColumn("runs", _runs("hashes")).withColumn("places", _repeated("runs"))
     plain = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines"]
     # A generated row, since a filter on plain columns would be pushed down and measure the text again.
     row = F.struct(*plain, _covered("places").alias("n_repeat_words"))
