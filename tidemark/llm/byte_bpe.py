@@ -30,15 +30,38 @@ _NONE = np.int64(1 << 62)
 # Pieces up to this many bytes are merged side by side; longer ones one by one.
 _SHORT = 256
 _AT_ONCE = 4096
+# Below this, what Python and the split pattern take for a letter is the same.
+_LATIN_END = "\u0250"
 # Texts whose new words are merged together.
 _TEXTS = 1000
 
 
+class RecentlyUsed:
+    """A dictionary of about ``most`` entries that gives up those not used for longest.
+
+    New and used entries are kept in ``recent``. When that holds half of all entries it
+    becomes ``older``, whose unused entries are dropped the next time.
+    """
+
+    def __init__(self, most: int):
+        self.recent, self.older, self._half = {}, {}, most // 2
+
+    def missing(self, keys: set) -> set:
+        """The keys without an entry; all others are in ``recent`` afterwards."""
+        new = keys.difference(self.recent)
+        if len(self.recent) + len(new) > self._half:
+            self.recent, self.older = {}, self.recent
+            new = keys
+        known = new.intersection(self.older)
+        self.recent.update((key, self.older[key]) for key in known)
+        return new - known
+
+
 class BytePairEncoder:
     """Encodes and decodes by a file of base64 tokens and ranks; a token's id is its rank.
 
-    The ids of distinct words are cached. The cache is emptied when it would hold
-    over ``cache_words`` words, so memory stays bounded whatever the texts hold.
+    The ids of about ``cache_words`` recently used words, and of as many pieces of words,
+    are kept, so memory stays bounded whatever the texts hold.
     """
 
     def __init__(self, path: str, pattern: str = PATTERN, cache_words: int = 250_000):
@@ -58,8 +81,8 @@ class BytePairEncoder:
         self._keys = np.array(sorted(pairs), np.int64)
         self._ranks = np.array([pairs[key] for key in self._keys.tolist()], np.int64)
         self._pattern = regex.compile(pattern)
-        self._limit = cache_words
-        self._words: tuple[dict, dict] = {}, {}
+        self._whole = {token: np.uint32(rank).astype("<u4").tobytes() for token, rank in ranks.items()}
+        self._first, self._later, self._pieces = (RecentlyUsed(cache_words) for _ in range(3))
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         keys = (left << 32) + right
@@ -135,37 +158,40 @@ class BytePairEncoder:
                     tree[node] = min(tree[2 * node], tree[2 * node + 1])
         return np.array([one for one in ids if one >= 0], "<u4").tobytes()
 
-    def _merge(self, pieces: set[bytes]) -> dict[bytes, bytes]:
-        ids, classes = {}, {}
+    def _merge(self, pieces: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Each piece with its ids. A piece that is a token as a whole needs no merging."""
+        classes = {}
         for piece in pieces:
-            if len(piece) > _SHORT:
-                ids[piece] = self.merge_one(piece)
+            coded = piece.encode("utf-8", "replace")
+            if coded in self._whole:
+                yield piece, self._whole[coded]
+            elif len(coded) > _SHORT:
+                yield piece, self.merge_one(coded)
             else:
-                classes.setdefault((len(piece) - 1).bit_length(), []).append(piece)
-        for alike in classes.values():
+                names, bytes_ = classes.setdefault((len(coded) - 1).bit_length(), ([], []))
+                names.append(piece)
+                bytes_.append(coded)
+        for names, alike in classes.values():
             for at in range(0, len(alike), _AT_ONCE):
-                some = alike[at : at + _AT_ONCE]
-                ids.update(zip(some, self.merge_many(some)))
-        return ids
-
-    def _learn(self, words: set[str], space: str, known: dict[str, bytes]) -> None:
-        cut = {
-            word: [piece.encode("utf-8", "replace") for piece in self._pattern.findall(space + word)]
-            for word in words
-        }
-        ids = self._merge(set().union(*cut.values()))
-        known.update((word, b"".join([ids[piece] for piece in pieces])) for word, pieces in cut.items())
+                yield from zip(names[at : at + _AT_ONCE], self.merge_many(alike[at : at + _AT_ONCE]))
+
+    def _learn(self, words: set[str], space: str, known: RecentlyUsed) -> dict[str, bytes]:
+        """The ids of at least the given words, each with ``space`` before it."""
+        new, cut = known.missing(words), self._pattern.findall
+        whole = {word for word in new if word.isalpha() and (word.isascii() or max(word) < _LATIN_END)}
+        parts = {word: cut(space + word) for word in new - whole}
+        fresh = self._pieces.missing({space + word for word in whole}.union(*parts.values()))
+        ids = self._pieces.recent
+        ids.update(self._merge(fresh))
+        known.recent.update((word, ids[space + word]) for word in whole)
+        known.recent.update((word, b"".join([ids[piece] for piece in pieces])) for word, pieces in parts.items())
+        return known.recent
 
     def encode_batch(self, texts: list[str | None]) -> list[bytes]:
         """Per text, the ids of the whole text as little-endian 32-bit integers; null is empty."""
         split = [_words(text or "") for text in texts]
-        if sum(map(len, self._words)) + sum(map(len, split)) > self._limit:
-            needed = len(set().union(*split))
-            if sum(map(len, self._words)) + needed > self._limit:
-                self._words = {}, {}
-        first, later = self._words
-        self._learn({words[0] for words in split}.difference(first), "", first)
-        self._learn(set().union(*(words[1:] for words in split)).difference(later), " ", later)
+        first = self._learn({words[0] for words in split}, "", self._first)
+        later = self._learn(set().union(*(words[1:] for words in split)), " ", self._later)
         return [first[words[0]] + b"".join(map(later.__getitem__, words[1:])) for words in split]
 
     def decode(self, ids: np.ndarray) -> bytes:

@@ -67,17 +67,16 @@ def find_copies(
 def drop_copies(
     documents: DataFrame, key: str = "doc_id", text: str = "text", support: float = 0.001
 ) -> DataFrame:
-    """The documents with one row left of each group of equal texts, columns unchanged."""
+    """The documents with one row left of each group of equal texts, columns unchanged.
+
+    Odd rows are treated as in ``find_copies``; columns may have any names.
+    """
+    free = max([*map(len, documents.columns), 0]) * "_" + "_"
     kept = find_copies(documents, key, text, support).where("kept")
-    digest = F.sha2(normalized(documents[text]), 256)
-    stays = documents.join(
-        kept.select(F.col(key).alias("_keep"), "text_sha256"),
-        documents[key].eqNullSafe(F.col("_keep")) & (digest == F.col("text_sha256")),
-        "left_semi",
-    )
-    repeated = documents.groupBy(key).count().where("count > 1")
-    if repeated.isEmpty():
-        return stays
-    return stays.withColumn("_digest", F.sha2(normalized(stays[text]), 256)).dropDuplicates(
-        [key, "_digest"]
-    ).drop("_digest")
+    kept = kept.select(F.col(key).alias(f"{free}key"), F.col("text_sha256").alias(f"{free}kept"))
+    marked = documents.withColumn(f"{free}digest", F.sha2(normalized(text), 256))
+    same = F.col(key).eqNullSafe(F.col(f"{free}key")) & (F.col(f"{free}digest") == F.col(f"{free}kept"))
+    stays = marked.join(kept, same, "left_semi")
+    if not documents.groupBy(key).agg(F.count("*").alias(f"{free}rows")).where(F.col(f"{free}rows") > 1).isEmpty():
+        stays = stays.dropDuplicates([key, f"{free}digest"])
+    return stays.drop(f"{free}digest")

@@ -11,10 +11,13 @@ def held_out(key: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, values: tuple, rows: int) -> DataFrame:
+def labelled_texts(
+    documents: DataFrame, labels: DataFrame, label: str, values: tuple, rows: int, longest: int = 100_000
+) -> DataFrame:
     """``text`` and ``label`` of at most ``rows`` documents whose label is one of ``values``.
 
-    Documents are chosen by the hash of their ``doc_id``; held-out ones are left out.
+    Documents are chosen by the hash of their ``doc_id``; held-out ones are left out, and
+    so are chosen ones of over ``longest`` bytes, which bounds the sample's size.
     """
     chosen = (
         labels.where(F.col(label).isin(*values) & ~held_out())
@@ -23,7 +26,9 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, values:
         .orderBy(F.xxhash64("doc_id"), "label")
         .limit(rows)
     )
-    return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
+    found = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    # The second limit holds where several documents share a doc_id.
+    return found.where(F.coalesce(F.octet_length("text"), F.lit(0)) <= longest).select("text", "label").limit(rows)
 
 
 def hashed_sample(documents: DataFrame, rows: int, *columns: str) -> DataFrame:

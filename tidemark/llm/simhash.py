@@ -60,6 +60,12 @@ def covering_masks(radius: int) -> list[int]:
     return [mask - (1 << BITS) if mask >> (BITS - 1) else mask for mask in masks]
 
 
+def differing_bits(prints: np.ndarray) -> np.ndarray:
+    """How many bits differ between every two of some signed 64-bit fingerprints."""
+    prints = prints.view(np.uint64)  # of signed numbers, numpy counts the bits of the absolute value
+    return np.bitwise_count(prints[:, None] ^ prints)
+
+
 def star_links(linked: np.ndarray) -> np.ndarray:
     """For each member of a group, the first member it reaches by the given links."""
     i, j = np.nonzero(linked)
@@ -111,7 +117,7 @@ def near_pairs(prints: DataFrame, radius: int, block: int = 1024) -> DataFrame:
             a, b = [], []
             for group in batch.column(0):
                 prints = np.sort(group.values.to_numpy())
-                first = star_links(np.bitwise_count(prints[:, None] ^ prints) <= radius)
+                first = star_links(differing_bits(prints) <= radius)
                 tied = first != np.arange(len(prints))
                 a.append(prints[first[tied]])
                 b.append(prints[tied])
