@@ -10,10 +10,14 @@ from tidemark.llm.main_text import main_text, trained_labeller
 from tidemark.llm.page_blocks import made_up_page, page_blocks
 from tidemark.llm.quality import ByteConvNet, fit_quality, quality_score
 from tidemark.llm.simhash import star_links
-from tidemark.llm.toxicity import INSULTS, fit_toxicity, toxicity_scores
+from tidemark.llm.toxicity import fit_toxicity, toxicity_scores, two_kinds
 from tidemark.llm.vector_links import near_vectors
 
 
+# Stand-ins for toxic words, invented for these tests.
+INSULTS = ("grobnik", "flumpen", "snarvel", "quibbit")
+
+
 def made_up_texts(spark, count=600):
     """Every third text is shouted junk and every fourth holds an insult; some rows are odd."""
     random, rows = np.random.default_rng(1), []
@@ -47,6 +51,13 @@ def test_classifiers_without_labels(spark):
     assert documents.limit(0).select(quality_score(ByteConvNet())).count() == 0
 
 
+def test_two_kinds_split_rows_by_their_features():
+    x = np.zeros((40, 6), np.float32)
+    x[::2, :3], x[1::2, 3:] = 1, 1
+    kinds = two_kinds(x)
+    assert set(kinds[::2]) != set(kinds[1::2]) and len(set(kinds[::2])) == 1
+
+
 def test_block_labels_of_unseen_pages():
     random = np.random.default_rng(77)
     pages = [made_up_page(random) for _ in range(200)]

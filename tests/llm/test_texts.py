@@ -4,12 +4,14 @@ import base64
 import hashlib
 import os
 import random
+import re
 import zlib
 from collections import defaultdict
 
 import numpy as np
 import pytest
 import tiktoken
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -59,6 +61,9 @@ def test_exact_copies_equal_brute_force(documents, empty):
         assert sum(row.kept for row in found) == len(groups)
     left = exact_dedup.drop_copies(documents)
     assert left.columns == documents.columns and left.count() == len(groups)
+    clashing = documents.select("*", *(F.lit(1).alias(name) for name in ("text_sha256", "_keep", "_digest", "count", "kept_")))
+    left = exact_dedup.drop_copies(clashing)
+    assert left.columns == clashing.columns and left.count() == len(groups)
     assert exact_dedup.find_copies(empty).count() == 0
 
 
@@ -84,13 +89,25 @@ def test_any_near_fingerprints_meet_under_some_mask():
             assert any(mask & flips == 0 for mask in masks)
 
 
+def plain_fingerprint(text):
+    words = re.findall(r"[^\x20\x09-\x0D]+", lowered(text))
+    hashes = [xxhash.xxh64_intdigest(" ".join(words[n : n + 3]), 42) for n in range(max(1, len(words) - 2))] if words else []
+    return sum(1 << bit for bit in range(64) if 2 * sum(one >> bit & 1 for one in hashes) > len(hashes))
+
+
+def test_fingerprints_equal_the_plain_rule():
+    for _, text, *_ in made_up_rows():
+        assert simhash.fingerprint(text) % 2**64 == plain_fingerprint(text)
+
+
 def test_near_groups_equal_brute_force(spark, documents, empty):
     pick = random.Random(3)
-    centre = pick.getrandbits(63)
-    prints = {centre ^ sum(1 << b for b in pick.sample(range(16), pick.randint(0, 6))) for _ in range(300)}
-    prints |= {pick.getrandbits(63) for _ in range(100)}
-    values = np.array(sorted(prints))
-    first = simhash.star_links(np.bitwise_count(values[:, None] ^ values) <= 3)
+    centre = pick.getrandbits(64)
+    prints = {centre ^ sum(1 << b for b in pick.sample(range(48, 64), pick.randint(0, 6))) for _ in range(300)}
+    prints |= {pick.getrandbits(64) for _ in range(100)}
+    values = np.array(sorted(one - (one >> 63 << 64) for one in prints))
+    near = [[((int(a) ^ int(b)) % 2**64).bit_count() <= 3 for a in values] for b in values]
+    first = simhash.star_links(np.array(near))
     frame = spark.createDataFrame([(int(v),) for v in values], "print long")
     for block in (32, 1024):
         roots = dict(connected_components(simhash.near_pairs(frame, 3, block)).collect())
@@ -140,6 +157,16 @@ def test_dictionary_fits_the_whole_table(spark):
     assert token_store.train_dictionary(documents.limit(0), WORDS) == b""
 
 
+def test_recently_used_entries_are_kept():
+    known = byte_bpe.RecentlyUsed(8)
+    for number in range(20):
+        keys = {"always", number}
+        missing = known.missing(keys)
+        assert missing == ({"always", number} if number == 0 else {number})
+        known.recent.update((key, key) for key in missing)
+        assert all(known.recent[key] == key for key in keys) and len(known.recent) + len(known.older) <= 9
+
+
 def test_packed_pieces_hold_every_token_once(documents, empty):
     rows = packing.pack_documents(documents.where("doc_id is not null").dropDuplicates(["doc_id"]), WORDS, end_id=1).collect()
     pieces, sequences = defaultdict(list), defaultdict(list)

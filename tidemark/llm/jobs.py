@@ -48,8 +48,8 @@ def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
         "held_out",
         toxic.alias("score"),
         (toxic >= MOST_TOXICITY).cast("int").alias("predicted"),
-        "scores.insult",
-        "scores.contempt",
+        "scores.first_kind",
+        "scores.second_kind",
     )
 
 
