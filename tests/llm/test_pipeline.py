@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tests.llm.test_models import made_up_texts
 
-NEAR = "the old harbour lies quiet under a pale moon while two small boats wait for the tide to turn again " * 12
+# An odd number of words, so that no bit is set in just half of the shingles.
+NEAR = "the old harbour lies quiet under a pale moon while two boats wait for the tide to turn again " * 12
 
 
 def test_stages_keep_columns_and_drop_what_they_should(spark, scratch):
