@@ -198,6 +198,24 @@ def versions(snapshot: DataFrame, change_rows: DataFrame, period_micros: int = T
     return runs.where("row is not null").select("id", "row.*", "valid_from", "valid_to")
 
 
+def version_lookup(
+    facts: DataFrame, fact_key: str, fact_time: str, kept: DataFrame, period_micros: int = TEN_MINUTES_MICROS
+) -> DataFrame:
+    """Join each fact with the dimension row shown by the last read before it.
+
+    ``kept`` holds the :func:`versions` of reads once per period. The rows equal those of
+    :func:`as_of_lookup`, without going through the changes again.
+    """
+    at = times.truncate_to(F.col(fact_time), period_micros)
+    rows = joins.star_right(facts, kept.select("id", *VALUE_COLUMNS))
+    names = rows.columns
+    rows = kept.select("valid_from", "valid_to", *[F.col(c).alias(n) for c, n in zip(["id", *VALUE_COLUMNS], names)])
+    shown = (F.col("valid_from").isNull() | (F.col("valid_from") <= at)) & (
+        F.col("valid_to").isNull() | (at < F.col("valid_to"))
+    )
+    return facts.join(rows, (F.col(fact_key) == F.col(names[0])) & shown).select(*facts.columns, *names)
+
+
 def corrections(
     facts: DataFrame, fact_key: str, fact_time: str, snapshot: DataFrame, change_rows: DataFrame, ttl_micros: int
 ) -> DataFrame:

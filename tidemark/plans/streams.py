@@ -243,15 +243,13 @@ def detail_order_dimension_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 def _lookup_stream(spark: SparkSession, tables_dir: str, name: str, ttl_micros: int) -> DataFrame:
     run = StreamRun(spark, tables_dir, name)
-    snapshot = run.snapshot()
-    # Decoded once for the whole run rather than in every micro-batch.
-    change_rows = materialize(retail.version_changes(run.session, tables_dir))
+    snapshot, changes = retail.version_snapshot(run.session, tables_dir), retail.version_changes(run.session, tables_dir)
+    # What a database read once per cache period would have shown, saved for all micro-batches.
+    versions = save_snapshot(dimension.versions(snapshot, changes, ttl_micros), run.path("versions"))
 
     def start():
-        query = jobs.lookup_job(
-            run.details(keep=["timestamp"]), snapshot, change_rows, run.path("out"), run.path("checkpoint/out"), ttl_micros
-        )
-        jobs.run(query)
+        details = run.details(keep=["timestamp"])
+        jobs.run(jobs.lookup_job(details, versions, run.path("out"), run.path("checkpoint/out"), ttl_micros))
 
     _resumed(run, ["detail_log"], start)
     return run.read("out/rows").drop("batch")

@@ -54,6 +54,40 @@ def read_jdbc(
     return conform(reader.load(), schema)
 
 
+def read_jdbc_keys(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    schema: StructType,
+    keys: DataFrame,
+    key: str = "id",
+    group: int = 1000,
+    most_groups: int = 1000,
+    properties: dict[str, str] | None = None,
+    quoted_key: str | None = None,
+) -> DataFrame:
+    """The rows of a database table whose integer ``key`` is among ``keys`` (one column).
+
+    The database is asked for about ``group`` keys at a time, each group by one task.
+    Keys that would need over ``most_groups`` groups are not sent: the whole table is
+    then read and joined with them, so the driver never holds more than that many.
+    NULL keys match nothing. ``quoted_key`` is the key as the database's SQL writes it,
+    where that differs from its name.
+    """
+    wanted = keys.select(F.col(keys.columns[0]).cast("bigint").alias("_key")).dropna().distinct()
+    groups = -(-wanted.count() // group)
+    if groups > most_groups:
+        rows = read_jdbc(spark, url, table, schema, key, properties=properties)
+        return rows.join(wanted, F.col(key) == F.col("_key"), "left_semi")
+    listed = wanted.groupBy(F.pmod(F.xxhash64("_key"), F.lit(max(1, groups)))).agg(
+        F.array_join(F.collect_list(F.col("_key").cast("string")), ", ").alias("keys")
+    )
+    predicates = [f"{quoted_key or key} IN ({row['keys']})" for row in listed.collect()] or ["1 = 0"]
+    declared = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
+    options = {**(properties or {}), "customSchema": declared}
+    return conform(spark.read.jdbc(url, table, predicates=predicates, properties=options), schema)
+
+
 def save_snapshot(df: DataFrame, path: str) -> DataFrame:
     """Write a dimension snapshot and return it read back, fixed for reruns and replays."""
     df.write.mode("overwrite").parquet(path)

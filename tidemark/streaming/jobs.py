@@ -22,6 +22,7 @@ from tidemark.functions import envelope, rules, times
 from tidemark.operators import dimension, entities, joins
 from tidemark.sources import topics as topic_source
 from tidemark.streaming import outer, sinks
+from tidemark.streaming.live_dimension import LiveDimension
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 JOIN_KEY = ("sales_order_id", "id")
@@ -143,30 +144,48 @@ def topic_to_table_job(
 
 def lookup_job(
     details: DataFrame,
-    snapshot: DataFrame,
-    change_rows: DataFrame,
+    versions: DataFrame,
     output: str,
     checkpoint: str,
-    ttl_micros: int,
+    period_micros: int,
     time_column: str = "timestamp",
     condition: Sequence[tuple[str, str]] = (DIMENSION_KEY,),
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Enrich typed details with the dimension as seen through a cache of the given TTL.
+    """Enrich replayed details from the dimension as a cache of the given period showed it.
 
-    ``details`` must carry ``time_column``, the processing instant of each
-    row (the record timestamp when replaying). Each micro-batch looks up only
-    its own keys and writes once per batch id, so emitted rows are never
-    revised and a replayed batch writes the same rows. The condition is
-    checked against the dimension key before the query starts.
+    ``versions`` holds the dimension as read once per period (``dimension.versions``).
+    ``details`` must carry ``time_column``, the instant at which each row was processed.
+    Each micro-batch writes once per batch id, so emitted rows are never revised and a
+    replayed batch writes the same rows. The condition is checked against the dimension
+    key before the query starts. :func:`live_lookup_job` reads a live database instead.
     """
     dimension.validate_lookup_keys(dimension.DIMENSION_KEY, list(condition))
-    fact_columns = [c for c in details.columns if c != time_column]
 
     def enrich(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
-        looked = dimension.as_of_lookup(
-            batch, DIMENSION_KEY[0], time_column, snapshot, change_rows, ttl_micros, list(condition)
-        )
-        return {"rows": looked.drop(time_column).select(*fact_columns, *[c for c in looked.columns if c not in details.columns])}
+        looked = dimension.version_lookup(batch, DIMENSION_KEY[0], time_column, versions, period_micros)
+        return {"rows": looked.drop(time_column)}
 
     return sinks.per_batch_folders(details, output, checkpoint, enrich, available_now)
+
+
+def live_lookup_job(
+    details: DataFrame,
+    live: LiveDimension,
+    output: str,
+    checkpoint: str,
+    condition: Sequence[tuple[str, str]] = (DIMENSION_KEY,),
+    available_now: bool = True,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Enrich a detail stream from a dimension that is read again while the job runs.
+
+    Details without a match are dropped. Rows keep the dimension values that their
+    micro-batch saw, also when the batch is run again.
+    """
+    dimension.validate_lookup_keys(dimension.DIMENSION_KEY, list(condition))
+
+    def enrich(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+        return {"rows": joins.dimension_join(batch, live.for_batch(batch, batch_id), *DIMENSION_KEY)}
+
+    return sinks.per_batch_folders(details, output, checkpoint, enrich, available_now, processing_time)

@@ -59,13 +59,19 @@ def per_batch_folders(
     ``transform(batch_df, batch_id)`` returns named outputs (default: the
     batch itself under ``rows``). A batch that is run again after a failure
     overwrites its own folders, so each batch lands once: writes are
-    idempotent on the batch id.
+    idempotent on the batch id. The batch is kept while it is transformed, so
+    that outputs which read it several times compute it once.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        outputs = transform(batch, batch_id) if transform else {"rows": batch}
-        for name, df in outputs.items():
-            df.write.mode("overwrite").parquet(f"{output}/{name}/batch={batch_id}")
+        if transform:
+            batch.persist()
+        try:
+            outputs = transform(batch, batch_id) if transform else {"rows": batch}
+            for name, df in outputs.items():
+                df.write.mode("overwrite").parquet(f"{output}/{name}/batch={batch_id}")
+        finally:
+            batch.unpersist()
 
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, processing_time).start()
