@@ -124,6 +124,27 @@ def test_interval_join_with_watermark_loses_only_late_rows(spark, scratch):
     assert (10, "A1") in got and (11, "A2") in got
 
 
+def test_watermark_drops_rows_from_every_state_store(spark, scratch):
+    """Details and orders of one hour after another: each store forgets all but the last hours."""
+    run, held = Replay(spark, scratch), []
+    out, chk = f"{run.root}/out", f"{run.root}/chk"
+    for hour in range(6):
+        time = f"{DAY} {10 + hour}:00:00"
+        rows = [{"id": n, "sales_order_id": n, "data_version": 1, "create_time": time, "update_time": time} for n in range(20)]
+        for name, topic in (("details", "retail.sales_order_detail"), ("orders", "retail.sales_order")):
+            records = [_record(topic, 20 * hour + n, row) for n, row in enumerate(rows)]
+            run.add(name, records + records[:5])
+        timed = [
+            jobs.timed_stream(run.records(name), entity, "1 second")
+            for name, entity in (("details", entities.SALES_ORDER_DETAIL), ("orders", entities.SALES_ORDER))
+        ]
+        query = jobs.run(sinks.append_to_folder(jobs.interval_join(*timed, watermark_delay="1 second"), out, chk))
+        held.append([store["numRowsTotal"] for store in query.lastProgress["stateOperators"]])
+    assert spark.read.parquet(out).count() == 6 * 20
+    # One store for each input's repeated records and one for the join.
+    assert len(held[-1]) == 3 and max(held[-1]) <= 2 * 40
+
+
 # Expected full-join changelog: batch -> sorted (weight, detail id, order label).
 FULL_CHANGES = {
     0: [(1, 10, None), (1, 11, None), (1, None, "B")],

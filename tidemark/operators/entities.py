@@ -111,11 +111,12 @@ def typed(
     mode: str = rules.NULL_MODE,
     keep: Iterable[str] = (),
     fail_on_invalid: bool = False,
+    repeated: bool = False,
 ) -> DataFrame:
     """Distinct valid records of ``topics`` with ``spec``'s typed columns.
 
     The coordinates and any ``keep`` columns of the raw records (such as
-    ``timestamp``) come first.
+    ``timestamp``) come first. With ``repeated``, copies of a record stay.
     """
     keep = [c for c in keep if c not in COORDS]
     listed = topic_source.subscribed(records, topics).select(*COORDS, *keep, "value")
@@ -123,7 +124,7 @@ def typed(
     extracted = rules.typed_frame(
         parsed, F.col("value"), spec, mode, keep=[*COORDS, *keep, "_reason"], prefix="$.data", raw="raw_value"
     )
-    return envelope.keep_valid(topic_source.distinct_records(extracted), fail_on_invalid)
+    return envelope.keep_valid(extracted if repeated else topic_source.distinct_records(extracted), fail_on_invalid)
 
 
 def build(
@@ -133,10 +134,11 @@ def build(
     keep: Iterable[str] = (),
     fail_on_invalid: bool = False,
     topics: Iterable[str] | str | None = None,
+    repeated: bool = False,
 ) -> DataFrame:
     """The typed ``entity`` table: exactly its columns, plus any ``keep`` columns first."""
     keep = list(keep)
-    rows = typed(records, topics or entity.topics, entity.spec_for(mode), mode, keep, fail_on_invalid)
+    rows = typed(records, topics or entity.topics, entity.spec_for(mode), mode, keep, fail_on_invalid, repeated)
     return rows.select(*keep, *entity.columns())
 
 

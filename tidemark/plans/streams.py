@@ -154,11 +154,15 @@ def _interval_stream(
     spark: SparkSession, tables_dir: str, name: str, watermark_delay: str | None, lower: int = 240, upper: int = 240
 ) -> DataFrame:
     run = StreamRun(spark, tables_dir, name)
-    _landed(
-        run,
-        ["detail_log", "order_log"],
-        lambda: run.append(jobs.interval_join(run.details(), run.orders(), lower, upper, watermark_delay)),
-    )
+
+    def start():
+        d, o = run.details(), run.orders()
+        if watermark_delay:
+            d = jobs.timed_stream(run.records("detail_log"), entities.SALES_ORDER_DETAIL, watermark_delay)
+            o = jobs.timed_stream(run.records("order_log"), entities.SALES_ORDER, watermark_delay)
+        run.append(jobs.interval_join(d, o, lower, upper, watermark_delay))
+
+    _landed(run, ["detail_log", "order_log"], start)
     return run.read()
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.functions import envelope, rules, times
+from tidemark.functions import envelope, rules
 from tidemark.operators import dimension, entities, joins
 from tidemark.sources import topics as topic_source
 from tidemark.streaming import outer, sinks
@@ -27,6 +27,7 @@ from tidemark.streaming.live_dimension import LiveDimension
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 JOIN_KEY = ("sales_order_id", "id")
 DIMENSION_KEY = ("data_version", "id")
+EVENT_TIME = "_event_time"
 # State partitions over which the details of one order are dealt; orders are kept in each.
 HOT_KEY_PARTS = 4
 
@@ -65,6 +66,26 @@ def _same_part(pairs: DataFrame) -> DataFrame:
     return pairs.where("_part = _right_part").drop("_part", "_right_part")
 
 
+def timed_stream(
+    records: DataFrame, entity: entities.Entity, delay: str, mode: str = rules.NULL_MODE, time: str = "update_time"
+) -> DataFrame:
+    """The typed rows of a record stream with their event time and its watermark.
+
+    Copies of a record share its event time, so they are removed within the same
+    watermark that a join uses, and what is remembered of a record is dropped when the
+    watermark passes it. Rows without an event time are left out, and so are late ones.
+    """
+    rows = entities.build(records, entity, mode, keep=topic_source.COORDINATES, repeated=True)
+    timed = _with_event_time(rows, delay, time).where(F.col(EVENT_TIME).isNotNull())
+    return timed.dropDuplicatesWithinWatermark(topic_source.COORDINATES).drop(*topic_source.COORDINATES)
+
+
+def _with_event_time(rows: DataFrame, delay: str, time: str = "update_time") -> DataFrame:
+    if EVENT_TIME in rows.columns:
+        return rows
+    return rows.withColumn(EVENT_TIME, joins.time_of(rows, time)).withWatermark(EVENT_TIME, delay)
+
+
 def interval_join(
     details: DataFrame,
     orders: DataFrame,
@@ -76,24 +97,22 @@ def interval_join(
 
     Without ``watermark_delay`` state is kept for good and late rows still
     match. With it, both inputs are watermarked on their update time, which
-    bounds state and gives up rows that arrive too late.
+    bounds the join's state and gives up rows that arrive too late. Inputs from
+    :func:`timed_stream` bound what is remembered of repeated records as well.
     """
     if not watermark_delay:
         dealt, repeated = joins.spread(details, orders, HOT_KEY_PARTS)
         return _same_part(
             joins.interval_join(dealt, repeated, *JOIN_KEY, "update_time", "update_time", lower_seconds, upper_seconds)
         )
-    d = details.withColumn("_d_event", F.col("update_time")).withWatermark("_d_event", watermark_delay)
-    o = orders.withColumn("_o_event", times.strict_timestamp(F.col("update_time"))).withWatermark(
-        "_o_event", watermark_delay
-    )
-    renamed = joins.star_right(d, o)
-    condition = (F.col(JOIN_KEY[0]) == F.col(renamed.columns[o.columns.index(JOIN_KEY[1])])) & joins.interval_condition(
-        F.col("_d_event"), F.col("_o_event"), lower_seconds, upper_seconds
-    )
-    out = d.join(renamed, condition, "inner")
-    names = details.columns + joins.star_names(details.columns, orders.columns)
-    return out.select(*names)
+    d, o = (_with_event_time(rows, watermark_delay) for rows in (details, orders))
+    other_time = f"{EVENT_TIME}_of_order"
+    d_columns, o_columns = ([c for c in rows.columns if c != EVENT_TIME] for rows in (d, o))
+    renamed = joins.star_right(d, o.withColumnRenamed(EVENT_TIME, other_time))
+    names = joins.star_names(d_columns, o_columns)
+    near = joins.interval_condition(F.col(EVENT_TIME), F.col(other_time), lower_seconds, upper_seconds)
+    same = F.col(JOIN_KEY[0]) == F.col(names[o_columns.index(JOIN_KEY[1])])
+    return d.join(renamed, same & near, "inner").select(*d_columns, *names)
 
 
 def enrich_with_snapshot(facts: DataFrame, snapshot: DataFrame, fact_key: str = DIMENSION_KEY[0]) -> DataFrame:
