@@ -121,3 +121,8 @@ def truncate_to(ts: Column, step_micros: int) -> Column:
 def hour_of(ts: Column) -> Column:
     """Start of the UTC hour of a timestamp."""
     return truncate_to(ts, 3_600_000_000)
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86_400).cast("int"))

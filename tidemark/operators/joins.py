@@ -97,6 +97,14 @@ def equi_join(
     return out
 
 
+def unique_left_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
+    """All left rows with the one right row of their key, or NULLs; names as in ``SELECT *``.
+
+    ``right_key`` is unique, so a hot left key can be split over tasks.
+    """
+    return left.join(star_right(left, right), F.col(left_key) == F.col(_key_name(left, right, right_key)), "left")
+
+
 def _unmatched(
     side: DataFrame, key: str, other: DataFrame, other_key: str, condition: Column | None
 ) -> DataFrame:

@@ -4,8 +4,9 @@ The folder holds one Parquet table per name: ``order_log``, ``detail_log``
 and ``version_log`` (raw records in the message-log schema),
 ``version_dim`` (the data-version dimension as read from its database) and
 ``group_offsets`` (consumer-group commits). Each job is a function of
-``(spark, tables_dir)`` returning a DataFrame; nothing is computed until an
-action runs.
+``(spark, tables_dir)`` returning a DataFrame. Jobs that read a decoded log several
+times (outer joins, changelogs, lookups) decode and save it when they are called; the
+others compute nothing until an action runs.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from tidemark.sources import offsets, topics
 from tidemark.session import materialize, run_dir
 from tidemark.sources.dimension import read_declared
 
+# Session setting for dumps of a few small files, which would otherwise keep a few cores busy.
+LOG_PARTITIONS = "spark.tidemark.log.partitions"
 DETAIL_TOPICS = " retail.sales_order_detail , retail.sales_order_detail.resync"
 RESUME_GROUP = "order-detail-join"
 RESUME_TOPICS = "retail.sales_order, retail.sales_order_detail"
@@ -34,7 +37,9 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def log(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return topics.read_log(spark, table_path(tables_dir, name))
+    """A topic dump's raw records, dealt over LOG_PARTITIONS partitions if the session sets that."""
+    partitions = spark.conf.get(LOG_PARTITIONS, None)
+    return topics.read_log(spark, table_path(tables_dir, name), int(partitions) if partitions else None)
 
 
 def details(spark: SparkSession, tables_dir: str, mode: str = rules.NULL_MODE, **kw) -> DataFrame:

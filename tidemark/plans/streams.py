@@ -13,13 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions import times
 from tidemark.operators import changelog, dimension, entities, joins
 from tidemark.plans import retail
 from tidemark.session import materialize, run_dir
 from tidemark.sources import replay
 from tidemark.sources import topics as topic_source
 from tidemark.sources.dimension import save_snapshot
-from tidemark.streaming import jobs, sinks
+from tidemark.streaming import jobs, mirror, sinks
 
 # Micro-batches over which a dump, or the second half of one, arrives.
 BATCHES_PER_DUMP = 4
@@ -269,6 +270,68 @@ def detail_lateral_lookup_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return _lookup_stream(spark, tables_dir, "detail-lateral-lookup", dimension.TEN_SECONDS_MICROS)
 
 
+# Tables kept up to date by id ----------------------------------------------------------
+
+
+ORDER_TOTALS_SPEC = {
+    "id": "long", "create_time": "timestamp", "order_status": "string", "total_amount": "decimal(38,18)"
+}
+
+
+def _mirror(run: StreamRun, log: str, entity: entities.Entity, spec: dict[str, str] | None = None, by=mirror.BY_ID) -> None:
+    """Mirror an entity from its log, resumed; ``run.mirrored`` reads what was saved."""
+    table, checkpoint = run.path(entity.name), run.path(f"checkpoint/{entity.name}")
+
+    def start():
+        job = mirror.mirror_job(run.records(log), entity.topics, spec or entity.spec, table, checkpoint, by, fold_every=3)
+        jobs.run(job)
+
+    _resumed(run, [log], start)
+
+
+def order_mirror_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The source's order table as its change topics leave it: one row per live order."""
+    run = StreamRun(spark, tables_dir, "order-mirror")
+    _mirror(run, "order_log", entities.SALES_ORDER)
+    return mirror.live_rows(mirror.saved_changes(spark, run.path("sales_order")))
+
+
+def order_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every state that each order went through, with the period in which it held."""
+    run = StreamRun(spark, tables_dir, "order-history")
+    _mirror(run, "order_log", entities.SALES_ORDER, by=mirror.BY_SECOND)
+    return mirror.row_history(mirror.saved_changes(spark, run.path("sales_order"), mirror.BY_SECOND))
+
+
+def order_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number and amount of live orders by creation day (UTC) and status."""
+    run = StreamRun(spark, tables_dir, "order-totals")
+    _mirror(run, "order_log", entities.SALES_ORDER, ORDER_TOTALS_SPEC)
+    live = mirror.live_rows(mirror.saved_changes(spark, run.path("sales_order")))
+    return live.groupBy(times.utc_date(F.col("create_time")).alias("create_day"), "order_status").agg(
+        F.count("*").alias("orders"), F.sum("total_amount").cast("decimal(38,18)").alias("total_amount")
+    )
+
+
+def order_line_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One wide row per live order line, with its live order and its dimension row.
+
+    The three tables are mirrored on their own and joined when the index is built, so a
+    change of an order or a dimension row shows on all its lines, however late it comes.
+    """
+    run = StreamRun(spark, tables_dir, "order-line-index")
+    _mirror(run, "order_log", entities.SALES_ORDER)
+    _mirror(run, "detail_log", entities.SALES_ORDER_DETAIL)
+    orders, lines = (
+        mirror.live_rows(mirror.saved_changes(spark, run.path(entity.name)))
+        for entity in (entities.SALES_ORDER, entities.SALES_ORDER_DETAIL)
+    )
+    with_order = joins.unique_left_join(lines, orders, *retail.JOIN_KEY)
+    whole = joins.unique_left_join(with_order, retail.live_dimension_state(spark, tables_dir), *retail.DIMENSION_KEY)
+    whole.write.parquet(run.path("index"))
+    return spark.read.parquet(run.path("index"))
+
+
 # Batch job with a replaceable output ------------------------------------------------------
 
 

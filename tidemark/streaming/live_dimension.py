@@ -11,23 +11,19 @@ import time
 import uuid
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import dimension
+from tidemark.streaming import sinks
 
 
 def pinned(spark: SparkSession, path: str, make: Callable[[], str]) -> str:
     """The text saved at ``path``; where there is none yet, ``make()``, which is saved there."""
-    try:
-        saved = spark.read.schema("value string").parquet(path).first()
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        saved = None
-    if saved is not None:
-        return saved.value
+    rows = sinks.saved(spark, path, "value string")
+    row = rows.first() if rows is not None else None
+    if row is not None:
+        return row.value
     value = make()
     spark.createDataFrame([(value,)], "value string").coalesce(1).write.mode("overwrite").parquet(path)
     return value
