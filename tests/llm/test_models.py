@@ -1,5 +1,6 @@
 """Trained models by their accuracy on made-up rows that they have not seen, and vector links."""
 
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -85,6 +86,14 @@ def test_head_without_end_tag():
     assert trained_labeller().extract([f"{head}<body>{text}"]) == ["Title\nFirst"]
 
 
+def test_many_unclosed_tags_are_read_in_linear_time():
+    start = time.process_time()
+    for tag in ("<div>", "<b>", "<p><b>", "<li><span>", "<dt></x>", "</i><i>"):
+        blocks = page_blocks(f"{tag}word " * 100_000)
+        assert sum(text.count("word") for _, text in blocks) == 100_000
+    assert time.process_time() - start < 60
+
+
 def test_vector_links_equal_brute_force(spark):
     random, rows = np.random.default_rng(2), []
     centres = random.normal(size=(30, 32))

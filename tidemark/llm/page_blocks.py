@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
@@ -28,18 +29,43 @@ class _Blocks(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[tuple[str, ...], str]] = []
         self.open: list[tuple[str, tuple[str, ...]]] = []
+        self.outer: list[int] = []  # where in ``open`` the elements are that are not inline
+        self.tags, self.names = Counter(), Counter()  # how often each is open
+        self.path: tuple[str, ...] | None = ()  # the open names, None when they have changed
         self.text: list[str] = []
         self.hidden = 0
 
     def _end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.blocks.append((tuple(name for _, names in self.open for name in names), text))
+            if self.path is None:
+                self.path = tuple(self.names)
+            self.blocks.append((self.path, text))
         self.text = []
 
+    def _push(self, tag: str, names: tuple[str, ...]) -> None:
+        if tag not in INLINE:
+            self.outer.append(len(self.open))
+        self.open.append((tag, names))
+        self.tags[tag] += 1
+        self.hidden += tag in HIDDEN
+        for name in names:
+            self.names[name] += 1
+            if self.names[name] == 1:
+                self.path = None
+
     def _pop(self, at: int) -> None:
-        self.hidden -= sum(tag in HIDDEN for tag, _ in self.open[at:])
+        for tag, names in self.open[at:]:
+            self.tags[tag] -= 1
+            self.hidden -= tag in HIDDEN
+            for name in names:
+                self.names[name] -= 1
+                if not self.names[name]:
+                    del self.names[name]
+                    self.path = None
         del self.open[at:]
+        while self.outer and self.outer[-1] >= at:
+            self.outer.pop()
 
     def _end_head(self) -> None:
         if self.open and self.open[-1][0] == "head":
@@ -51,11 +77,11 @@ class _Blocks(HTMLParser):
         if tag not in INLINE:
             self._end_block()
             ends = CLOSED_BY.get(tag, ())
-            for at in range(len(self.open) - 1, -1, -1):
+            for at in reversed(self.outer if ends else ()):
                 if self.open[at][0] in ends:
                     self._pop(at)
                     break
-                if self.open[at][0] not in INLINE and self.open[at][0] not in CLOSED_BY:
+                if self.open[at][0] not in CLOSED_BY:
                     break
         elif tag == "br":
             self.text.append(" ")
@@ -63,8 +89,7 @@ class _Blocks(HTMLParser):
             return
         named = " ".join(value or "" for name, value in attributes if name in ("class", "id", "role"))
         words = "".join(char if char.isalpha() else " " for char in named.lower()).split()
-        self.open.append((tag, (tag, *(f".{word}" for word in words))))
-        self.hidden += tag in HIDDEN
+        self._push(tag, (tag, *(f".{word}" for word in words)))
 
     def handle_startendtag(self, tag, attributes):
         self.handle_starttag(tag, attributes)
@@ -72,10 +97,10 @@ class _Blocks(HTMLParser):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag):
-        at = next((at for at in range(len(self.open) - 1, -1, -1) if self.open[at][0] == tag), None)
-        if at is None:
+        if not self.tags[tag]:
             return
-        if any(name not in INLINE for name, _ in self.open[at:]):
+        at = next(at for at in range(len(self.open) - 1, -1, -1) if self.open[at][0] == tag)
+        if self.outer and self.outer[-1] >= at:
             self._end_block()
         self._pop(at)
 
@@ -89,8 +114,8 @@ class _Blocks(HTMLParser):
 def page_blocks(html: str | None) -> list[tuple[tuple[str, ...], str]]:
     """The shown text blocks of a whole page in order, each behind its tag path.
 
-    A path lists the tags around a block from the outside in, and after each tag the
-    words of its class, id and role with a dot before them. Character references are
+    A path lists the different tags around a block, and the words of their classes, ids
+    and roles with a dot before them. Character references are
     decoded and white space is turned into single spaces. Broken markup is read as far
     as it goes.
     """
