@@ -1,6 +1,8 @@
 """Batch jobs on the odd tables (nulls, repeats, broken values) against plain-Python oracles."""
 
 import datetime as dt
+import json
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -51,6 +53,52 @@ def test_envelope_decode_rows(spark, tables, detail_raw):
     assert df.count() == sum(1 for r in bf.distinct_records(detail_raw) if bf.strict_json(r["value"])[0])
 
 
+def plain(value):
+    """A parsed value with its numbers as doubles, since VARIANT keeps values and not digits."""
+    if isinstance(value, dict):
+        return {name: plain(one) for name, one in value.items()}
+    if isinstance(value, list):
+        return [plain(one) for one in value]
+    return float(value) if isinstance(value, (int, Decimal)) and not isinstance(value, bool) else value
+
+
+def test_decoded_values_equal_the_records(spark, tables, detail_raw):
+    documents = {
+        (r["topic"], r["partition"], r["offset"]): bf.strict_json(r["value"])
+        for r in bf.distinct_records(detail_raw)
+    }
+    decoded = retail.envelope_decode(spark, tables).select("topic", "partition", "offset", F.to_json("value")).collect()
+    assert decoded
+    for *at, value in decoded:
+        assert plain(json.loads(value)) == plain(documents[tuple(at)][1])
+    images = retail.row_image(spark, tables).select("topic", "partition", "offset", F.to_json("data")).collect()
+    assert images
+    for *at, value in images:
+        document = documents[tuple(at)][1]
+        image = document.get("data") if isinstance(document, dict) else None
+        assert (plain(json.loads(value)) if value is not None else None) == plain(image)
+
+
+@pytest.mark.parametrize("mode", ["null", "sentinel"])
+def test_data_versions(spark, tables, mode):
+    expected = []
+    for _, _, data in bf.valid_images(read_rows(spark, f"{tables}/version_log.parquet"), bf.VERSION_TOPICS):
+        created, updated = (bf.field(data, name) for name in ("create_time", "update_time"))
+        times_ = [
+            bf.ts_text(bf.strict_ts(one)) if mode == "null" else bf.ms_text(bf.lenient_ts_ms(one))
+            for one in (created, updated)
+        ]
+        expected.append((bf.rule_long(bf.field(data, "id"), mode), bf.rule_string(bf.field(data, "data_string"), mode), *times_))
+    job = retail.data_version if mode == "null" else retail.data_version_sentinel
+    assert expected and as_set(job(spark, tables)) == bf.multiset(expected)
+
+
+def test_sentinel_join_equals_brute_force(spark, tables, detail_raw):
+    orders = bf.orders(read_rows(spark, f"{tables}/order_log.parquet"), "sentinel")
+    expected = bf.join(bf.details(detail_raw, "sentinel"), orders)
+    assert as_set(retail.inner_join_sentinel(spark, tables)) == bf.multiset(expected)
+
+
 @pytest.mark.parametrize("mode", ["null", "sentinel"])
 def test_typed_columns(spark, tables, detail_raw, mode):
     got = as_set(getattr(retail, f"typed_columns_{mode}")(spark, tables))

@@ -286,3 +286,19 @@ def test_entity_build_fails_on_invalid_when_asked(spark):
     assert entities.sales_order_detail(records).count() == 2
     with pytest.raises(Exception, match="invalid record"):
         entities.sales_order_detail(records, fail_on_invalid=True).collect()
+
+
+def test_hot_orders_are_split_by_their_size(spark, scratch):
+    """One order has a tenth of all details: no state partition gets much more than its share."""
+    partitions = 40
+    details = spark.range(8000).selectExpr("id", "IF(id % 10 = 0, 7, id) AS sales_order_id")
+    orders = spark.range(100).selectExpr("id", "'x' AS label")
+    hot = joins.hot_keys(details, "sales_order_id", partitions)
+    assert hot == {7: 5}
+    dealt, repeated = joins.spread(details, orders, "sales_order_id", "id", hot)
+    sizes = [row["count"] for row in dealt.where("sales_order_id = 7").groupBy("_part").count().collect()]
+    assert len(sizes) == 5 and max(sizes) < 1.3 * 8000 / partitions
+    assert repeated.count() == 100 + 4
+    pairs = jobs.order_detail_join(details, orders, hot=hot)
+    assert pairs.count() == jobs.order_detail_join(details, orders).count() == 800 + 90 - 1 + 1
+    assert joins.hot_keys(details.limit(0), "sales_order_id", partitions) == {}

@@ -122,16 +122,34 @@ def time_of(df: DataFrame, name: str) -> Column:
     return times.strict_timestamp(F.col(name)) if dict(df.dtypes)[name] == "string" else F.col(name)
 
 
-def spread(left: DataFrame, right: DataFrame, parts: int) -> tuple[DataFrame, DataFrame]:
-    """Deal the left rows over ``parts`` and repeat the right rows in each of them.
+def hot_keys(rows: DataFrame, key: str, partitions: int) -> dict[int, int]:
+    """Integer keys with more rows than an even share of one partition, and how many shares they hold.
+
+    At most ``partitions`` keys can be that frequent. ``rows`` may be a sample.
+    """
+    counts = rows.groupBy(key).agg(F.count("*").alias("_rows"))
+    total = rows.count()
+    hot = counts.where(F.col(key).isNotNull() & (F.col("_rows") * partitions > total)).collect()
+    return {row[key]: -(-row["_rows"] * partitions // total) for row in hot}
+
+
+def _parts_of(key: str, hot: dict[int, int]) -> Column:
+    if not hot:
+        return F.lit(1)
+    known = F.create_map(*[F.lit(x).cast("bigint") for pair in hot.items() for x in pair])
+    return F.coalesce(F.try_element_at(known, F.col(key).cast("bigint")), F.lit(1).cast("bigint"))
+
+
+def spread(left: DataFrame, right: DataFrame, left_key: str, right_key: str, hot: dict[int, int]) -> tuple[DataFrame, DataFrame]:
+    """Deal the left rows of each hot key over its parts and repeat its right rows in each of them.
 
     Joined where ``_part = _right_part``, the pairs are the same, but the left rows of
-    a hot key are kept in several state partitions of a stream join. The right side's
-    state grows ``parts`` times.
+    a hot key are kept in several state partitions of a stream join. All other keys
+    have one part, so only the right rows of hot keys are repeated.
     """
-    part = F.pmod(F.xxhash64(*left.columns), F.lit(parts).cast("long"))
-    every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long")))
-    return left.withColumn("_part", part), right.withColumn("_right_part", every)
+    part = F.pmod(F.xxhash64(*left.columns), _parts_of(left_key, hot))
+    every = F.explode(F.sequence(F.lit(0).cast("bigint"), _parts_of(right_key, hot) - 1))
+    return left.withColumn("_part", part.cast("bigint")), right.withColumn("_right_part", every)
 
 
 def interval_condition(

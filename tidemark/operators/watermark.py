@@ -24,10 +24,22 @@ from pyspark.sql import functions as F
 
 
 def _range_of(micros, bounds: list[int]):
-    """Index of the range holding ``micros``: the number of bounds at or below it."""
+    """Index of the range holding ``micros``: the number of bounds at or below it.
+
+    The bounds are kept in slots of equal width. A record's slot follows by arithmetic and
+    only the bounds in it are compared, so the number of ranges does not add to the cost.
+    """
     if not bounds:
         return F.lit(0)
-    return F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b <= micros))
+    width = (bounds[-1] - bounds[0]) // len(bounds) + 1
+    slots: list[list[int]] = [[] for _ in bounds]
+    for bound in bounds:
+        slots[(bound - bounds[0]) // width].append(bound)
+    below = [sum(map(len, slots[:at])) for at in range(len(slots))]
+    held = F.array(*[F.array(*map(F.lit, slot)).cast("array<bigint>") for slot in slots])
+    past = micros - F.lit(bounds[0])
+    slot = F.least(F.greatest((past - F.pmod(past, F.lit(width))) / width, F.lit(0)), F.lit(len(slots) - 1)).cast("int")
+    return F.get(F.array(*map(F.lit, below)), slot) + F.size(F.filter(F.get(held, slot), lambda bound: bound <= micros))
 
 
 def lateness(

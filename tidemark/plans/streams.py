@@ -63,6 +63,10 @@ class StreamRun:
     def orders(self) -> DataFrame:
         return entities.sales_order(self.records("order_log"))
 
+    def hot(self) -> dict[int, int]:
+        """Orders whose details are split over state partitions, the same in all starts of the run."""
+        return jobs.hot_orders(retail.log(self.session, self.tables_dir, "detail_log"), self.path("hot"))
+
     def snapshot(self) -> DataFrame:
         """The dimension read once with its declared schema and saved for replays."""
         return save_snapshot(retail.version_snapshot(self.session, self.tables_dir), self.path("snapshot"))
@@ -99,14 +103,14 @@ def _landed(run: StreamRun, tables: list[str], start) -> None:
 def inner_join_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The unbounded inner join of the detail and order streams, append only."""
     run = StreamRun(spark, tables_dir, "inner-join-stream")
-    _landed(run, ["detail_log", "order_log"], lambda: run.append(jobs.order_detail_join(run.details(), run.orders())))
+    _landed(run, ["detail_log", "order_log"], lambda: run.append(jobs.order_detail_join(run.details(), run.orders(), hot=run.hot())))
     return run.read()
 
 
 def order_detail_join_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The live job, resumed: decode, type and inner-join both topic families."""
     run = StreamRun(spark, tables_dir, "order-detail-join")
-    _resumed(run, ["detail_log", "order_log"], lambda: run.append(jobs.order_detail_join(run.details(), run.orders())))
+    _resumed(run, ["detail_log", "order_log"], lambda: run.append(jobs.order_detail_join(run.details(), run.orders(), hot=run.hot())))
     return run.read()
 
 
@@ -115,11 +119,11 @@ def checkpointed_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = StreamRun(spark, tables_dir, "checkpointed-resume")
     for table in ("detail_log", "order_log"):
         run.land(table)
-    joined = jobs.order_detail_join(run.details(), run.orders())
+    joined = jobs.order_detail_join(run.details(), run.orders(), hot=run.hot())
     jobs.stop_after_first_batch(
         sinks.append_to_folder(joined, run.path("out"), run.path("checkpoint/out"), available_now=False)
     )
-    run.append(jobs.order_detail_join(run.details(), run.orders()))
+    run.append(jobs.order_detail_join(run.details(), run.orders(), hot=run.hot()))
     return run.read()
 
 
@@ -127,7 +131,7 @@ def _outer_stream(spark: SparkSession, tables_dir: str, how: str, resumed: bool
     run = StreamRun(spark, tables_dir, f"{how}-join-stream")
 
     def start():
-        run.batches(jobs.order_detail_join(run.details(), run.orders(), how), name="changes")
+        run.batches(jobs.order_detail_join(run.details(), run.orders(), how, run.hot()), name="changes")
 
     (_resumed if resumed else _landed)(run, ["detail_log", "order_log"], start)
     return changelog.fold(run.read("changes/rows"))
@@ -161,7 +165,7 @@ def _interval_stream(
         if watermark_delay:
             d = jobs.timed_stream(run.records("detail_log"), entities.SALES_ORDER_DETAIL, watermark_delay)
             o = jobs.timed_stream(run.records("order_log"), entities.SALES_ORDER, watermark_delay)
-        run.append(jobs.interval_join(d, o, lower, upper, watermark_delay))
+        run.append(jobs.interval_join(d, o, lower, upper, watermark_delay, None if watermark_delay else run.hot()))
 
     _landed(run, ["detail_log", "order_log"], start)
     return run.read()
@@ -239,7 +243,7 @@ def detail_order_dimension_job(spark: SparkSession, tables_dir: str) -> DataFram
     snapshot = run.snapshot()
 
     def start():
-        joined = jobs.order_detail_join(run.details(), run.orders())
+        joined = jobs.order_detail_join(run.details(), run.orders(), hot=run.hot())
         run.append(jobs.enrich_with_snapshot(joined, snapshot))
 
     _landed(run, ["detail_log", "order_log"], start)

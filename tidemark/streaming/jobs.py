@@ -11,6 +11,7 @@ join matches rows however late they arrive, which a watermark would break.
 
 from __future__ import annotations
 
+import json
 import time
 from collections.abc import Sequence
 
@@ -28,8 +29,6 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 JOIN_KEY = ("sales_order_id", "id")
 DIMENSION_KEY = ("data_version", "id")
 EVENT_TIME = "_event_time"
-# State partitions over which the details of one order are dealt; orders are kept in each.
-HOT_KEY_PARTS = 4
 
 
 def job_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
@@ -53,12 +52,35 @@ def typed_stream(records: DataFrame, entity: entities.Entity, mode: str = rules.
     return entities.build(records, entity, mode)
 
 
-def order_detail_join(details: DataFrame, orders: DataFrame, how: str = joins.INNER) -> DataFrame:
-    """The detail-order join of two typed streams; inner joins append, outer ones give a changelog."""
+def hot_orders(records: DataFrame, path: str, share: float = 0.1, topics: Sequence[str] = entities.SALES_ORDER_DETAIL.topics) -> dict[int, int]:
+    """The orders with so many details that a join must split them over state partitions.
+
+    They are found in about ``share`` of the detail records that the log holds already (a
+    batch read) and saved at ``path``, since a join that is resumed needs the same split.
+    An order that grows later is not split until the join starts from a new checkpoint.
+    """
+    spark = records.sparkSession
+
+    def found() -> str:
+        ids = entities.typed(records.sample(share, seed=0), topics, {JOIN_KEY[0]: "long"}, repeated=True)
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return json.dumps(list(joins.hot_keys(ids.select(JOIN_KEY[0]), JOIN_KEY[0], partitions).items()))
+
+    return dict(json.loads(sinks.pinned(spark, path, found)))
+
+
+def order_detail_join(
+    details: DataFrame, orders: DataFrame, how: str = joins.INNER, hot: dict[int, int] | None = None
+) -> DataFrame:
+    """The detail-order join of two typed streams; inner joins append, outer ones give a changelog.
+
+    ``hot`` names orders with very many details and over how many state partitions each
+    is dealt (see :func:`hot_orders`). It must stay the same for one checkpoint.
+    """
     if how == joins.INNER:
-        dealt, repeated = joins.spread(details, orders, HOT_KEY_PARTS)
+        dealt, repeated = joins.spread(details, orders, *JOIN_KEY, hot or {})
         return _same_part(joins.equi_join(dealt, repeated, *JOIN_KEY))
-    return outer.outer_join_changelog(details, orders, *JOIN_KEY, how=how, parts=HOT_KEY_PARTS)
+    return outer.outer_join_changelog(details, orders, *JOIN_KEY, how=how, hot=hot)
 
 
 def _same_part(pairs: DataFrame) -> DataFrame:
@@ -92,16 +114,17 @@ def interval_join(
     lower_seconds: int = 240,
     upper_seconds: int = 240,
     watermark_delay: str | None = None,
+    hot: dict[int, int] | None = None,
 ) -> DataFrame:
     """The bounded-time detail-order join of two typed streams.
 
-    Without ``watermark_delay`` state is kept for good and late rows still
-    match. With it, both inputs are watermarked on their update time, which
+    Without ``watermark_delay`` state is kept for good, dealt as in
+    :func:`order_detail_join`, and late rows still match. With it, both inputs are watermarked on their update time, which
     bounds the join's state and gives up rows that arrive too late. Inputs from
     :func:`timed_stream` bound what is remembered of repeated records as well.
     """
     if not watermark_delay:
-        dealt, repeated = joins.spread(details, orders, HOT_KEY_PARTS)
+        dealt, repeated = joins.spread(details, orders, *JOIN_KEY, hot or {})
         return _same_part(
             joins.interval_join(dealt, repeated, *JOIN_KEY, "update_time", "update_time", lower_seconds, upper_seconds)
         )

@@ -18,17 +18,6 @@ from tidemark.operators import dimension
 from tidemark.streaming import sinks
 
 
-def pinned(spark: SparkSession, path: str, make: Callable[[], str]) -> str:
-    """The text saved at ``path``; where there is none yet, ``make()``, which is saved there."""
-    rows = sinks.saved(spark, path, "value string")
-    row = rows.first() if rows is not None else None
-    if row is not None:
-        return row.value
-    value = make()
-    spark.createDataFrame([(value,)], "value string").coalesce(1).write.mode("overwrite").parquet(path)
-    return value
-
-
 class LiveDimension:
     """The dimension as a lookup job sees it, at most ``ttl_seconds`` old.
 
@@ -59,7 +48,7 @@ class LiveDimension:
     def for_batch(self, facts: DataFrame, batch_id: int) -> DataFrame:
         """The rows that this micro-batch looks its facts up in, the same however often it is run."""
         spark = facts.sparkSession
-        path = pinned(spark, f"{self._folder}/batch-{batch_id}", lambda: self._version(facts))
+        path = sinks.pinned(spark, f"{self._folder}/batch-{batch_id}", lambda: self._version(facts))
         return spark.read.parquet(path)
 
 

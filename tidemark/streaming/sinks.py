@@ -86,3 +86,14 @@ def saved(spark: SparkSession, path: str, schema: str | None = None) -> DataFram
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
+
+
+def pinned(spark: SparkSession, path: str, make: Callable[[], str]) -> str:
+    """The text saved at ``path``; where there is none yet, ``make()``, which is saved there."""
+    rows = saved(spark, path, "value string")
+    row = rows.first() if rows is not None else None
+    if row is not None:
+        return row.value
+    value = make()
+    spark.createDataFrame([(value,)], "value string").coalesce(1).write.mode("overwrite").parquet(path)
+    return value
