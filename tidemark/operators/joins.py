@@ -127,10 +127,14 @@ def hot_keys(rows: DataFrame, key: str, partitions: int) -> dict[int, int]:
 
     At most ``partitions`` keys can be that frequent. ``rows`` may be a sample.
     """
-    counts = rows.groupBy(key).agg(F.count("*").alias("_rows"))
-    total = rows.count()
-    hot = counts.where(F.col(key).isNotNull() & (F.col("_rows") * partitions > total)).collect()
-    return {row[key]: -(-row["_rows"] * partitions // total) for row in hot}
+    counts = rows.rollup(key).agg(F.count("*").alias("_rows"), F.grouping(key).alias("_all"))
+    # The total and a group of NULL keys may come on top of the hot keys.
+    total, *most = counts.orderBy(F.desc("_all"), F.desc("_rows")).limit(partitions + 2).collect()
+    return {
+        row[key]: -(-row["_rows"] * partitions // total["_rows"])
+        for row in most
+        if row[key] is not None and row["_rows"] * partitions > total["_rows"]
+    }
 
 
 def _parts_of(key: str, hot: dict[int, int]) -> Column:
