@@ -129,11 +129,12 @@ def hot_keys(rows: DataFrame, key: str, partitions: int) -> dict[int, int]:
     """
     counts = rows.rollup(key).agg(F.count("*").alias("_rows"), F.grouping(key).alias("_all"))
     # The total and a group of NULL keys may come on top of the hot keys.
-    total, *most = counts.orderBy(F.desc("_all"), F.desc("_rows")).limit(partitions + 2).collect()
+    most = counts.orderBy(F.desc("_all"), F.desc("_rows")).limit(partitions + 2).collect()
+    total = most[0]["_rows"] if most else 0
     return {
-        row[key]: -(-row["_rows"] * partitions // total["_rows"])
+        row[key]: -(-row["_rows"] * partitions // total)
         for row in most
-        if row[key] is not None and row["_rows"] * partitions > total["_rows"]
+        if row[key] is not None and row["_rows"] * partitions > total
     }
 
 
