@@ -64,7 +64,7 @@ class BytePairEncoder:
     are kept, so memory stays bounded whatever the texts hold.
     """
 
-    def __init__(self, path: str, pattern: str = PATTERN, cache_words: int = 250_000):
+    def __init__(self, path: str, pattern: str = PATTERN, cache_words: int = 150_000):
         with open(path, "rb") as file:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
         self.tokens = [b""] * (max(ranks.values()) + 1)
