@@ -242,6 +242,16 @@ def _quoted_numbers(text: Column) -> Column:
     return F.regexp_replace(text, _STRING_OR_NUMBER, '"$1$2"')
 
 
+def written_members(text: Column, document: Column, names: tuple[str, ...]) -> Column:
+    """The members of the named objects in a JSON text as ``{name: {member: text}}``, digits as written.
+
+    NULL where ``document``, the parsed text, has no number that VARIANT may write otherwise.
+    """
+    schema = "struct<" + ", ".join(f"`{name}`: map<string,string>" for name in names) + ">"
+    may_differ = F.schema_of_variant(document).rlike("DECIMAL|DOUBLE")
+    return F.when(may_differ, F.from_json(_quoted_numbers(text), schema))
+
+
 def _keeps_digits(type_name: str) -> bool:
     return type_name.strip().lower().startswith(("string", "decimal"))
 

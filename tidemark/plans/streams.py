@@ -10,17 +10,19 @@ rest of the input, which the result must not notice.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import times
-from tidemark.operators import changelog, dimension, entities, joins
+from tidemark.operators import audit, changelog, dimension, entities, joins
 from tidemark.plans import retail
 from tidemark.session import materialize, run_dir
 from tidemark.sources import replay
 from tidemark.sources import topics as topic_source
 from tidemark.sources.dimension import save_snapshot
-from tidemark.streaming import jobs, mirror, sinks
+from tidemark.streaming import archive, jobs, mirror, publish, sinks
 
 # Micro-batches over which a dump, or the second half of one, arrives.
 BATCHES_PER_DUMP = 4
@@ -282,15 +284,15 @@ ORDER_TOTALS_SPEC = {
 }
 
 
-def _mirror(run: StreamRun, log: str, entity: entities.Entity, spec: dict[str, str] | None = None, by=mirror.BY_ID) -> None:
-    """Mirror an entity from its log, resumed; ``run.mirrored`` reads what was saved."""
+def _mirror_landed(run: StreamRun, log: str, entity: entities.Entity, spec=None, by=mirror.BY_ID, also=None) -> None:
     table, checkpoint = run.path(entity.name), run.path(f"checkpoint/{entity.name}")
+    records, spec = run.records(log), spec or entity.spec
+    jobs.run(mirror.mirror_job(records, entity.topics, spec, table, checkpoint, by, fold_every=3, also=also))
 
-    def start():
-        job = mirror.mirror_job(run.records(log), entity.topics, spec or entity.spec, table, checkpoint, by, fold_every=3)
-        jobs.run(job)
 
-    _resumed(run, [log], start)
+def _mirror(run: StreamRun, log: str, entity: entities.Entity, spec: dict[str, str] | None = None, by=mirror.BY_ID) -> None:
+    """Mirror an entity from its log, resumed, into the run's folder of the entity's name."""
+    _resumed(run, [log], lambda: _mirror_landed(run, log, entity, spec, by))
 
 
 def order_mirror_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -336,6 +338,78 @@ def order_line_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(run.path("index"))
 
 
+def missing_order_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders that live details refer to but that never came, so that the source can send them again.
+
+    The list is written anew after each start of the job; orders that came since are gone from it.
+    """
+    run = StreamRun(spark, tables_dir, "missing-orders")
+    orders, details, key = entities.SALES_ORDER, entities.SALES_ORDER_DETAIL, retail.JOIN_KEY[0]
+    lists: list[str] = []
+
+    def first_seen(changes: DataFrame) -> dict[str, DataFrame]:
+        return {"first_seen": changes.groupBy(f"row.{key}").agg(F.min("at.timestamp").alias("timestamp"))}
+
+    def start():
+        _mirror_landed(run, "order_log", orders, {"id": "long"})
+        _mirror_landed(run, "detail_log", details, {"id": "long", key: "long"}, also=first_seen)
+        come, lines = (mirror.saved_changes(spark, run.path(entity.name)) for entity in (orders, details))
+        seen = spark.read.parquet(run.path(f"{details.name}/first_seen"))
+        lists.append(run.path(f"missing/{len(lists)}"))
+        mirror.missing_parents(lines, come, seen, key).write.parquet(lists[-1])
+
+    _resumed(run, ["order_log", "detail_log"], start)
+    return spark.read.parquet(lists[-1])
+
+
+# Records kept, audited and passed on -------------------------------------------------------
+
+
+def topic_archive_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive the raw records of all topics once each, resumed, and list what the archive holds."""
+    run = StreamRun(spark, tables_dir, "topic-archive")
+    logs = ["order_log", "detail_log", "version_log"]
+
+    def start():
+        records = functools.reduce(DataFrame.unionByName, [run.records(name) for name in logs])
+        jobs.run(archive.archive_job(records, run.path("archive"), run.path("checkpoint/archive")))
+
+    _resumed(run, logs, start)
+    return archive.archive_contents(archive.read_archive(spark, run.path("archive")))
+
+
+def change_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every changed field of updated orders and details with its value before and after, resumed."""
+    run = StreamRun(spark, tables_dir, "change-audit")
+    audited = {"order_log": entities.SALES_ORDER, "detail_log": entities.SALES_ORDER_DETAIL}
+
+    def start():
+        for name, entity in audited.items():
+            run.append(audit.changed_fields(run.records(name), entity.topics), f"out-{entity.name}")
+
+    _resumed(run, list(audited), start)
+    return functools.reduce(DataFrame.unionByName, [run.read(f"out-{entity.name}") for entity in audited.values()])
+
+
+def order_detail_publish_job(
+    spark: SparkSession, tables_dir: str, topic: str | None = None, settings: dict[str, str] | None = None
+) -> DataFrame | None:
+    """The joined order details as JSON messages keyed by order, resumed.
+
+    They go to a Kafka topic if one is named; otherwise to a folder, which is returned.
+    """
+    run = StreamRun(spark, tables_dir, "order-detail-publish")
+    folder = None if topic else run.path("messages")
+
+    def start():
+        joined = jobs.order_detail_join(run.details(), run.orders(), hot=run.hot())
+        sent = publish.messages(joined, retail.JOIN_KEY[0])
+        jobs.run(publish.publish(sent, run.path("checkpoint/messages"), topic, settings, folder))
+
+    _resumed(run, ["detail_log", "order_log"], start)
+    return spark.read.parquet(folder) if folder else None
+
+
 # Batch job with a replaceable output ------------------------------------------------------
 
 

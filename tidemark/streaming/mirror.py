@@ -11,7 +11,7 @@ come late do not bring a row back.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,12 +26,15 @@ BY_ID = ("id",)
 BY_SECOND = ("id", "ts")
 
 
-def change_rows(records: DataFrame, topics: Iterable[str] | str, spec: dict[str, str]) -> DataFrame:
+def change_rows(
+    records: DataFrame, topics: Iterable[str] | str, spec: dict[str, str], without_id: bool = False
+) -> DataFrame:
     """``id``, ``ts``, ``at``, ``deleted`` and ``row`` of each valid change that has an id.
 
     ``spec`` gives the row's columns and their extraction rules, with ``id`` among them.
     ``ts`` is the source's change time in epoch seconds and ``at`` orders the changes:
-    by ``ts`` (NULL first), then by arrival in the log.
+    by ``ts`` (NULL first), then by arrival in the log. With ``without_id``, changes whose
+    id is missing or unusable stay.
     """
     raw = ["topic", "partition", "offset", "timestamp"]
     parsed = envelope.parse_values(topic_source.subscribed(records, topics).select(*raw, "value"), keep_raw=True)
@@ -41,7 +44,8 @@ def change_rows(records: DataFrame, topics: Iterable[str] | str, spec: dict[str,
     })
     keep = [*raw, "_deleted", "_ts", "_reason"]
     typed = rules.typed_frame(marked, F.col("value"), spec, keep=keep, prefix="$.data", raw="raw_value")
-    return envelope.keep_valid(typed).where(F.col("id").isNotNull()).select(
+    valid = envelope.keep_valid(typed)
+    return (valid if without_id else valid.where(F.col("id").isNotNull())).select(
         "id",
         F.col("_ts").alias("ts"),
         F.struct(F.col("_ts").alias("ts"), "timestamp", "topic", "partition", "offset").alias("at"),
@@ -67,19 +71,22 @@ def mirror_job(
     fold_every: int = 100,
     available_now: bool = True,
     processing_time: str | None = None,
+    also: Callable[[DataFrame], dict[str, DataFrame]] | None = None,
 ) -> StreamingQuery:
     """Keep the table in folder ``table`` up to date with a stream of change records.
 
     Read it with :func:`saved_changes`, :func:`live_rows` or :func:`row_history`. Every
-    ``fold_every`` micro-batches all earlier changes are folded into one base.
+    ``fold_every`` micro-batches all earlier changes are folded into one base. ``also`` gives
+    more outputs to save, by name, from all changes of a micro-batch, those without an id included.
     """
 
     def save(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
         changes = last_changes(change_rows(batch, topics, spec), by)
-        if batch_id % fold_every or not batch_id:
-            return {"changes": changes}
+        outputs = also(change_rows(batch, topics, spec, without_id=True)) if also else {}
+        if batch_id % fold_every == 0 and batch_id:
+            outputs["base"] = saved_changes(batch.sparkSession, table, by, before=batch_id)
         # The batch's changes are written last and show that its base is whole.
-        return {"base": saved_changes(batch.sparkSession, table, by, before=batch_id), "changes": changes}
+        return {**outputs, "changes": changes}
 
     return sinks.per_batch_folders(records, table, checkpoint, save, available_now, processing_time)
 
@@ -120,3 +127,16 @@ def row_history(changes: DataFrame) -> DataFrame:
         .withColumn("valid_to", F.lead("ts").over(order))
     )
     return runs.where("state is not null").select("state.*", F.col("ts").alias("valid_from"), "valid_to")
+
+
+def missing_parents(children: DataFrame, parents: DataFrame, first_seen: DataFrame, key: str) -> DataFrame:
+    """The parent ids that live child rows refer to although no change of such a parent ever came.
+
+    ``children`` and ``parents`` are saved changes, so a deleted parent has come. One row per
+    missing id with the number of live child rows as ``lines``, and the smallest ``timestamp``
+    that ``first_seen`` holds for it as ``waiting_since``.
+    """
+    lines = live_rows(children).groupBy(key).agg(F.count("*").alias("lines"))
+    come = parents.select(F.col("id").alias(key))
+    since = first_seen.groupBy(key).agg(F.min("timestamp").alias("waiting_since"))
+    return lines.where(F.col(key).isNotNull()).join(come, key, "left_anti").join(since, key).select(key, "lines", "waiting_since")

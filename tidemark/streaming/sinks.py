@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 
-def _trigger(writer, available_now: bool, processing_time: str | None):
+def triggered(writer: DataStreamWriter, available_now: bool, processing_time: str | None) -> DataStreamWriter:
+    """A stream writer that runs at intervals, or until the available input is read, or without pause."""
     if processing_time:
         return writer.trigger(processingTime=processing_time)
     if available_now:
@@ -34,7 +36,7 @@ def append_to_folder(
     writer = stream.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
-    return _trigger(writer, available_now, processing_time).start(output)
+    return triggered(writer, available_now, processing_time).start(output)
 
 
 def to_console(
@@ -44,7 +46,7 @@ def to_console(
     writer = stream.writeStream.format("console").outputMode("append").option("truncate", str(truncate).lower())
     if checkpoint:
         writer = writer.option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now, None).start()
+    return triggered(writer, available_now, None).start()
 
 
 def per_batch_folders(
@@ -54,6 +56,7 @@ def per_batch_folders(
     transform: Callable[[DataFrame, int], dict[str, DataFrame]] | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
+    partition_by: Sequence[str] = (),
 ) -> StreamingQuery:
     """Write each micro-batch to ``<output>/<name>/batch=<id>``, replacing a replayed batch.
 
@@ -70,15 +73,15 @@ def per_batch_folders(
         try:
             outputs = transform(batch, batch_id) if transform else {"rows": batch}
             for name, df in outputs.items():
-                df.write.mode("overwrite").parquet(f"{output}/{name}/batch={batch_id}")
+                df.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{output}/{name}/batch={batch_id}")
         finally:
             batch.unpersist()
 
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now, processing_time).start()
+    return triggered(writer, available_now, processing_time).start()
 
 
-def saved(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+def saved(spark: SparkSession, path: str, schema: str | StructType | None = None) -> DataFrame | None:
     """What earlier runs wrote to a Parquet folder; None if there is no such folder."""
     try:
         return (spark.read.schema(schema) if schema else spark.read).parquet(path)
