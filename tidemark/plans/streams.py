@@ -23,6 +23,7 @@ from tidemark.sources import replay
 from tidemark.sources import topics as topic_source
 from tidemark.sources.dimension import save_snapshot
 from tidemark.streaming import archive, jobs, mirror, publish, sinks
+from tidemark.streaming.movable import MovableJoin
 
 # Micro-batches over which a dump, or the second half of one, arrives.
 BATCHES_PER_DUMP = 4
@@ -129,6 +130,20 @@ def checkpointed_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run.read()
 
 
+def join_rescale_job(spark: SparkSession, tables_dir: str, partitions: int = 3, moved_to: int = 6) -> DataFrame:
+    """The inner join stopped amid its input and continued with another number of state partitions."""
+    run = StreamRun(spark, tables_dir, "join-rescale")
+    for table in ("detail_log", "order_log"):
+        run.land(table)
+    job = MovableJoin(spark, run.path("join"), partitions)
+    records = run.records("detail_log").unionByName(run.records("order_log"))
+    jobs.stop_after_first_batch(job.take_in(records, available_now=False))
+    job.move(moved_to)
+    jobs.run(job.take_in(records))
+    jobs.run(job.join())
+    return job.rows()
+
+
 def _outer_stream(spark: SparkSession, tables_dir: str, how: str, resumed: bool = False) -> DataFrame:
     run = StreamRun(spark, tables_dir, f"{how}-join-stream")
 
