@@ -1,9 +1,11 @@
 """Typed entity tables against the plain-Python rules, on clean and odd tables."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force as bf
 from tests.conftest import read_rows
+from tidemark.operators import entities
 from tidemark.plans import retail
 
 SCALES = ["sf0.001", "odd"]
@@ -42,3 +44,33 @@ def test_order_joins(spark, data_dir, scale, how):
     expected = bf.multiset(bf.join(d, o, how))
     got = rows_of(getattr(retail, f"{how}_join")(spark, tables))
     assert got == expected
+
+
+def _parses(rows):
+    """How many times the plan parses the wrapped text of a record."""
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    return plan.count("parseJson(concat([")
+
+
+def _longest_method(rows):
+    """Bytes of the longest method that Spark generates for a plan."""
+    stages = rows._jdf.queryExecution().debug().codegenToSeq()
+    return max(stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size()))
+
+
+def _records(spark):
+    text = F.col("id").cast("string")
+    return spark.range(1).select(
+        text.cast("binary").alias("value"), text.alias("topic"), F.col("id").cast("int").alias("partition"),
+        F.col("id").alias("offset"), F.timestamp_seconds("id").alias("timestamp"),
+    )
+
+
+@pytest.mark.parametrize("repeated", [False, True])
+def test_typed_rows_are_parsed_once_by_compiled_code(spark, repeated):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = entities.sales_order_detail(_records(session), repeated=repeated)
+    assert _parses(rows) == 1
+    # The JVM never compiles a method of more than 8,000 bytes.
+    assert _longest_method(rows) < 8000
