@@ -7,6 +7,7 @@ from tests import brute_force as bf
 from tests.conftest import read_rows
 from tidemark.operators import entities
 from tidemark.plans import retail
+from tidemark.streaming import mirror
 
 SCALES = ["sf0.001", "odd"]
 
@@ -74,3 +75,8 @@ def test_typed_rows_are_parsed_once_by_compiled_code(spark, repeated):
     assert _parses(rows) == 1
     # The JVM never compiles a method of more than 8,000 bytes.
     assert _longest_method(rows) < 8000
+
+
+def test_changes_of_a_mirrored_table_are_parsed_once(spark):
+    changes = mirror.change_rows(_records(spark), "0", {"id": "long", "sales_order_id": "long"})
+    assert _parses(changes) == 1

@@ -37,20 +37,26 @@ def change_rows(
     id is missing or unusable stay.
     """
     raw = ["topic", "partition", "offset", "timestamp"]
-    parsed = envelope.parse_values(topic_source.subscribed(records, topics).select(*raw, "value"), keep_raw=True)
-    kind = F.try_variant_get(F.col("value"), "$.type", "string")
+    listed = topic_source.subscribed(records, topics).select(*raw, "value")
+    parsed = envelope.parse_values(listed, keep_raw=True, wrapped=True)
+    kind = F.try_variant_get(F.col("value"), f"{envelope.WRAPPED}.type", "string")
     marked = parsed.withColumns({
-        "_deleted": F.coalesce(kind == "delete", F.lit(False)), "_ts": rules.rule("long", F.col("value"), "ts")
-    })
+        "_deleted": F.coalesce(kind == "delete", F.lit(False)),
+        "_ts": rules.member(F.col("value"), "ts", envelope.WRAPPED),
+    }).withColumn("_ts_kind", F.schema_of_variant("_ts"))
+    marked = marked.withColumn("_ts", rules.rule("long", rules.Field(F.col("_ts"), F.col("_ts_kind"))))
     keep = [*raw, "_deleted", "_ts", "_reason"]
-    typed = rules.typed_frame(marked, F.col("value"), spec, keep=keep, prefix="$.data", raw="raw_value")
-    valid = envelope.keep_valid(typed)
-    return (valid if without_id else valid.where(F.col("id").isNotNull())).select(
-        "id",
+    image = f"{envelope.WRAPPED}.data"
+    typed = rules.typed_frame(marked, F.col("value"), spec, keep=keep, prefix=image, raw="raw_value")
+    # As the output of a one-row explode, a row is not built again for the filter on its id.
+    built = typed.select(*keep, F.explode(F.array(F.struct(*spec))).alias("row"))
+    valid = envelope.keep_valid(built)
+    return (valid if without_id else valid.where(F.col("row.id").isNotNull())).select(
+        F.col("row.id").alias("id"),
         F.col("_ts").alias("ts"),
         F.struct(F.col("_ts").alias("ts"), "timestamp", "topic", "partition", "offset").alias("at"),
         F.col("_deleted").alias("deleted"),
-        F.struct(*spec).alias("row"),
+        "row",
     )
 
 
