@@ -35,6 +35,8 @@ def spark(scratch):
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "8g")
+        # Tests of bounded state read its row counts.
+        .config("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "true")
         .config("spark.checkpoint.dir", os.path.join(scratch, "shared"))
     )
     for key, value in RECOMMENDED_CONF.items():
