@@ -199,6 +199,14 @@ def test_packing_keeps_all_limits():
     assert total == sum(lengths)
 
 
+def test_pieces_merged_together_equal_pieces_merged_alone():
+    pick, own = random.Random(2), byte_bpe.encoder(BYTES)
+    # Pieces made up for the test; lengths from 2 bytes on share one call.
+    for most in (2, 3, 16, 17, 200):
+        pieces = ["".join(pick.choices("aeinrst 漢é", k=most)).encode()[: pick.randint(2, most)] for _ in range(50)]
+        assert own.merge_many(pieces) == [own.merge_one(piece) for piece in pieces]
+
+
 def test_byte_tokens_equal_the_library(spark, documents):
     with open(BYTES, "rb") as file:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}

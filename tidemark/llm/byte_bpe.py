@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import functools
+import itertools
 import re
 from collections.abc import Iterator
 
@@ -106,7 +107,7 @@ class BytePairEncoder:
         for level in range(size.bit_length() - 2, -1, -1):
             low = 1 << level
             tree[:, low : 2 * low] = tree[:, 2 * low : 4 * low].reshape(count, low, 2).min(axis=2)
-        live = np.flatnonzero(tree[:, 1] < _NONE)
+        live, line = np.flatnonzero(tree[:, 1] < _NONE), tree.reshape(-1)
         while len(live):
             rank, spot = np.divmod(tree[live, 1], size)
             gone = after[live, spot]
@@ -122,12 +123,16 @@ class BytePairEncoder:
             leaves = np.concatenate([changed, gone])
             values = np.where(fresh < _NONE, fresh * size + changed, _NONE)
             tree[rows, size + leaves] = np.concatenate([values, np.full(len(live), _NONE)])
-            nodes = size + leaves
-            while nodes[0] > 1:
+            # The tree as one line of nodes, in which a row's root is at ``roots`` + 1.
+            roots, nodes = rows * (2 * size), size + leaves
+            for _ in range(size.bit_length() - 1):
+                below = roots + (nodes & ~1)
                 nodes = nodes >> 1
-                tree[rows, nodes] = np.minimum(tree[rows, 2 * nodes], tree[rows, 2 * nodes + 1])
+                line[roots + nodes] = np.minimum(line[below], line[below + 1])
             live = live[tree[live, 1] < _NONE]
-        return [row[row >= 0].astype("<u4").tobytes() for row in ids]
+        kept = ids >= 0
+        coded, ends = ids[kept].astype("<u4").tobytes(), 4 * np.cumsum(kept.sum(axis=1))
+        return [coded[start:end] for start, end in itertools.pairwise([0, *ends.tolist()])]
 
     def merge_one(self, piece: bytes) -> bytes:
         """Ids of one long piece, with the same tree in plain lists."""
