@@ -21,7 +21,7 @@ from tidemark.operators import entities, joins
 from tidemark.sources import replay
 from tidemark.sources import topics as topic_source
 from tidemark.sources.topics import LOG_SCHEMA
-from tidemark.streaming import jobs, sinks
+from tidemark.streaming import jobs, outer, sinks
 
 DAY = "2020-12-01"
 DETAILS = {  # batch -> (detail id, order id, update time)
@@ -179,6 +179,25 @@ def test_outer_join_changelog_stream(spark, scratch, how):
         assert got == _sort(want), (how, batch)
 
 
+def test_padded_rows_are_kept_by_bucket_and_not_by_key(spark, scratch):
+    """5,000 orders that come after their details take a few state entries for each bucket."""
+    run = Replay(spark, scratch)
+    out, chk = f"{run.root}/out", f"{run.root}/chk"
+    time = f"{DAY} 10:00:00"
+    rows = [{"id": n, "sales_order_id": n, "data_version": 1, "create_time": time, "update_time": time} for n in range(5000)]
+    run.add("details", [_record("retail.sales_order_detail", n, row) for n, row in enumerate(rows)])
+    run.add("orders", [_record("retail.sales_order", 0, {"id": -1})])
+    query = jobs.run(sinks.per_batch_folders(jobs.order_detail_join(run.details(), run.orders(), "left"), out, chk))
+    stores = [s for s in query.lastProgress["stateOperators"] if s["operatorName"].startswith("transformWithState")]
+    assert len(stores) == 1 and 0 < stores[0]["numRowsTotal"] <= 3 * outer.BUCKETS + 1
+    run.add("orders", [_record("retail.sales_order", 1 + n, row) for n, row in enumerate(rows[1:])])
+    jobs.run(sinks.per_batch_folders(jobs.order_detail_join(run.details(), run.orders(), "left"), out, chk))
+    changes = spark.read.parquet(f"{out}/rows")
+    counts = {(r["weight"], r["matched"]): r["count"] for r in
+              changes.groupBy("weight", F.col("id0").isNotNull().alias("matched")).count().collect()}
+    assert counts == {(1, False): 5000, (-1, False): 4999, (1, True): 4999}
+
+
 def _batch_join(spark, detail_rows, order_rows, how):
     d = entities.sales_order_detail(spark.createDataFrame(detail_rows, LOG_SCHEMA))
     o = entities.sales_order(spark.createDataFrame(order_rows, LOG_SCHEMA))
