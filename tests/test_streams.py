@@ -21,7 +21,7 @@ from tidemark.operators import entities, joins
 from tidemark.sources import replay
 from tidemark.sources import topics as topic_source
 from tidemark.sources.topics import LOG_SCHEMA
-from tidemark.streaming import jobs, outer, sinks
+from tidemark.streaming import jobs, mirror, outer, sinks
 
 DAY = "2020-12-01"
 DETAILS = {  # batch -> (detail id, order id, update time)
@@ -198,6 +198,21 @@ def test_padded_rows_are_kept_by_bucket_and_not_by_key(spark, scratch):
     assert counts == {(1, False): 5000, (-1, False): 4999, (1, True): 4999}
 
 
+def test_a_mirrored_batch_is_read_once_and_not_kept(spark, scratch, monkeypatch):
+    run, kept, change_rows = Replay(spark, scratch), [], mirror.change_rows
+
+    def watched(batch, *args, **kwargs):
+        kept.append(batch.storageLevel.useDisk or batch.storageLevel.useMemory)
+        return change_rows(batch, *args, **kwargs)
+
+    monkeypatch.setattr(mirror, "change_rows", watched)
+    run.add("details", detail_records(0))
+    table, chk = f"{run.root}/table", f"{run.root}/chk"
+    jobs.run(mirror.mirror_job(run.records("details"), entities.SALES_ORDER_DETAIL.topics, {"id": "long"}, table, chk))
+    assert kept == [False]
+    assert sorted(r["id"] for r in mirror.live_rows(mirror.saved_changes(spark, table)).collect()) == [10, 11]
+
+
 def _batch_join(spark, detail_rows, order_rows, how):
     d = entities.sales_order_detail(spark.createDataFrame(detail_rows, LOG_SCHEMA))
     o = entities.sales_order(spark.createDataFrame(order_rows, LOG_SCHEMA))

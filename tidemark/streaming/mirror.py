@@ -94,7 +94,7 @@ def mirror_job(
         # The batch's changes are written last and show that its base is whole.
         return {**outputs, "changes": changes}
 
-    return sinks.per_batch_folders(records, table, checkpoint, save, available_now, processing_time)
+    return sinks.per_batch_folders(records, table, checkpoint, save, available_now, processing_time, read_once=also is None)
 
 
 def saved_changes(spark: SparkSession, table: str, by: Sequence[str] = BY_ID, before: int | None = None) -> DataFrame:
